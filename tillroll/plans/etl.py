@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.modelling import (
     DEFAULT_SOURCE,
-    attach_keys,
     calendar,
     customer_profiles,
     fact_sales,
@@ -113,7 +112,8 @@ def warehouse_etl(
     """Clean raw lines, build the star schema, validate and write it."""
     lines = clean_lines(raw)
     wh = build_warehouse(lines, source, loaded_at or dt.datetime.now(dt.timezone.utc))
-    return load_warehouse(wh, store, mode=mode, feed=feed, max_row_id=_max_row_id(raw.toDF(*[c.lower() for c in raw.columns])))
+    mark = _max_row_id(raw.select(F.col("row_id")))
+    return load_warehouse(wh, store, mode=mode, feed=feed, max_row_id=mark)
 
 
 # --- Incremental loads ----------------------------------------------------------
@@ -210,13 +210,18 @@ def incremental_load(
     feed: str = TRANSACTIONS_FEED,
     source: str = DEFAULT_SOURCE,
     loaded_at: dt.datetime | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """Append the lines of ``raw`` not yet loaded from ``feed``.
 
+    Lines up to the feed's committed high-water mark are skipped, so a rerun
+    adds nothing twice. With a ``tag`` (one micro-batch of a stream), the
+    load is skipped when a load with that tag is committed instead, since
+    stream batches need not arrive in id order.
     Returns rows_before, rows_added and rows_after per table.
     """
     stored = store.read()
-    mark = store.high_water_mark(feed)
+    mark = None if tag else store.high_water_mark(feed)
     low = raw.toDF(*[c.lower() for c in raw.columns])
     if mark is not None:
         raw = raw.filter(F.col("row_id") > F.lit(mark))
@@ -229,7 +234,9 @@ def incremental_load(
         raise LoadRefused("incremental rows repeat stored keys", collisions)
     before = {t: stored.table(t).count() for t in TABLE_ORDER}
     max_id = _max_row_id(low if mark is None else low.filter(F.col("row_id") > F.lit(mark)))
-    report = store.write_load(added.tables(), mode="append", feed=feed, max_row_id=max_id or mark)
+    report = store.write_load(
+        added.tables(), mode="append", feed=feed, max_row_id=max_id or mark, tag=tag
+    )
     spark = raw.sparkSession
     rows = [(r.table_name, before[r.table_name], r.rows) for r in report.collect()]
     schema = T.StructType(

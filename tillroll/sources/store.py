@@ -37,6 +37,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("feed", T.StringType()),
         T.StructField("max_row_id", T.LongType()),
+        T.StructField("tag", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -61,6 +62,7 @@ class Commit:
     mode: str
     feed: str | None
     max_row_id: int | None
+    tag: str | None = None
 
 
 class WarehouseStore:
@@ -80,8 +82,8 @@ class WarehouseStore:
             df = self.spark.read.schema(COMMIT_SCHEMA).json(self._path(COMMITS))
         except AnalysisException:
             return []
-        rows = df.select("load_id", "mode", "feed", "max_row_id").orderBy("load_id").collect()
-        return [Commit(r.load_id, r.mode, r.feed, r.max_row_id) for r in rows]
+        rows = df.select("load_id", "mode", "feed", "max_row_id", "tag").orderBy("load_id").collect()
+        return [Commit(r.load_id, r.mode, r.feed, r.max_row_id, r.tag) for r in rows]
 
     def active_loads(self) -> list[str]:
         loads = self.commits()
@@ -104,6 +106,11 @@ class WarehouseStore:
         ]
         return max(marks) if marks else None
 
+    def has_tag(self, tag: str) -> bool:
+        """True when an active committed load carries ``tag``."""
+        active = set(self.active_loads())
+        return any(c.tag == tag and c.load_id in active for c in self.commits())
+
     def read_table(self, name: str, loads: list[str] | None = None) -> DataFrame:
         loads = self.active_loads() if loads is None else loads
         schema = WAREHOUSE_SCHEMAS.get(name)
@@ -111,7 +118,11 @@ class WarehouseStore:
             if schema is None:
                 raise ValueError(f"table {name} has no committed rows and no known schema")
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self._path(name)).filter(F.col(LOAD_COLUMN).isin(loads))
+        try:
+            df = self.spark.read.parquet(self._path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        df = df.filter(F.col(LOAD_COLUMN).isin(loads))
         cols = [f.name for f in schema.fields] if schema is not None else [
             c for c in df.columns if c != LOAD_COLUMN
         ]
@@ -127,6 +138,7 @@ class WarehouseStore:
         mode: str = "append",
         feed: str | None = None,
         max_row_id: int | None = None,
+        tag: str | None = None,
     ) -> DataFrame:
         """Write one load, tables in the given order, then commit it.
 
@@ -151,7 +163,7 @@ class WarehouseStore:
             seconds = time.perf_counter() - start
             report.append((name, int(seen.get["rows"]), float(seconds)))
         record = self.spark.createDataFrame(
-            [(load_id, mode, feed, max_row_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(load_id, mode, feed, max_row_id, tag, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self._path(COMMITS))
         return self.spark.createDataFrame(report, REPORT_SCHEMA)
