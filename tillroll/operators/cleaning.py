@@ -84,3 +84,71 @@ def clean_lines(raw: DataFrame) -> DataFrame:
         .transform(drop_invalid_prices)
         .transform(line_revenue)
     )
+
+
+# --- DuckDB statements stating what the cleaning queries return ------------------
+
+# The raw spreadsheet lines with lower-cased names, as CTE ``raw_lines``.
+RAW_LINES_CTE = """raw_lines AS (
+    SELECT row_id, InvoiceNo AS invoiceno, StockCode AS stockcode, Description AS description,
+           Quantity AS quantity, InvoiceDate AS invoicedate, UnitPrice AS unitprice,
+           CustomerID AS customerid, Country AS country
+    FROM invoice_lines
+)"""
+
+# Cleaning of CTE ``raw_lines`` into CTEs ``kept_lines`` and ``clean_lines``.
+CLEANING_CTES = """kept_lines AS (
+    SELECT *, CASE WHEN coalesce(starts_with(invoiceno, 'C'), false) THEN 1 ELSE 0 END AS is_return
+    FROM raw_lines
+    WHERE NOT coalesce(quantity < 0 AND unitprice = 0
+                       AND NOT coalesce(starts_with(invoiceno, 'C'), false), false)
+),
+clean_lines AS (
+    SELECT row_id, invoiceno, stockcode,
+           coalesce(description, 'No description') AS description,
+           quantity, invoicedate, unitprice,
+           CASE WHEN customerid IS NULL OR isnan(customerid) OR trunc(customerid) = 0 THEN 'UNKNOWN'
+                ELSE CAST(CAST(trunc(customerid) AS BIGINT) AS VARCHAR) END AS customerid,
+           country, is_return,
+           CASE WHEN isnan(quantity * unitprice) THEN NULL
+                ELSE CAST(round_even(quantity * unitprice * 100, 0) / 100 AS DECIMAL(12,2)) END
+               AS total_revenue
+    FROM kept_lines
+    WHERE NOT coalesce(is_return = 0 AND unitprice <= 0, false)
+)"""
+
+CLEAN_LINES_PRELUDE = "WITH " + RAW_LINES_CTE + ",\n" + CLEANING_CTES + "\n"
+
+LOWERCASE_COLUMNS_SQL = "WITH " + RAW_LINES_CTE + "\nSELECT * FROM raw_lines"
+
+DROP_STOCK_ADJUSTMENTS_SQL = CLEAN_LINES_PRELUDE + """SELECT row_id, invoiceno, stockcode, description,
+       quantity, invoicedate, unitprice, customerid, country
+FROM kept_lines"""
+
+FLAG_RETURNS_SQL = "WITH " + RAW_LINES_CTE + """
+SELECT row_id, invoiceno, quantity,
+       CASE WHEN coalesce(starts_with(invoiceno, 'C'), false) THEN 1 ELSE 0 END AS is_return
+FROM raw_lines"""
+
+NORMALIZE_CUSTOMER_ID_SQL = "WITH " + RAW_LINES_CTE + """
+SELECT row_id,
+       CASE WHEN customerid IS NULL OR isnan(customerid) OR trunc(customerid) = 0 THEN 'UNKNOWN'
+            ELSE CAST(CAST(trunc(customerid) AS BIGINT) AS VARCHAR) END AS customerid
+FROM raw_lines"""
+
+FILL_DESCRIPTION_SQL = "WITH " + RAW_LINES_CTE + """
+SELECT row_id, coalesce(description, 'No description') AS description FROM raw_lines"""
+
+DROP_INVALID_PRICES_SQL = CLEAN_LINES_PRELUDE + """SELECT row_id, invoiceno, stockcode, description,
+       quantity, invoicedate, unitprice, customerid, country, is_return
+FROM kept_lines
+WHERE NOT coalesce(is_return = 0 AND unitprice <= 0, false)"""
+
+LINE_REVENUE_SQL = "WITH " + RAW_LINES_CTE + """
+SELECT row_id,
+       CASE WHEN isnan(quantity * unitprice) THEN NULL
+            ELSE CAST(round_even(quantity * unitprice * 100, 0) / 100 AS DECIMAL(12,2)) END
+           AS total_revenue
+FROM raw_lines"""
+
+CLEAN_LINES_SQL = CLEAN_LINES_PRELUDE + "SELECT * FROM clean_lines"

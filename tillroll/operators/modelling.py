@@ -238,3 +238,91 @@ def build_warehouse(
     dates = materialize(dim_date(lines))
     fact = fact_sales(lines, products, customers, geographies, source, loaded_at)
     return Warehouse(dates, geographies, products, customers, fact)
+
+
+# --- DuckDB statements stating what the modelling queries return ------------------
+
+# The five warehouse tables built from CTE ``clean_lines``, as CTEs of the same names.
+WAREHOUSE_CTES = """calendar_span AS (
+    SELECT CAST(min(invoicedate) AS DATE) AS lo, CAST(max(invoicedate) AS DATE) AS hi FROM clean_lines
+),
+calendar_days AS (
+    SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM calendar_span
+),
+dim_date AS (
+    SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
+           CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+           CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+           CAST(weekofyear(d) AS INTEGER) AS week, CAST(day(d) AS INTEGER) AS day_of_month,
+           CAST(isodow(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
+           CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend, 0 AS is_holiday
+    FROM calendar_days
+),
+geo_first AS (SELECT country, min(row_id) AS first_row FROM clean_lines GROUP BY country),
+dim_geography AS (
+    SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS geography_key, country,
+           CAST(NULL AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS iso_code
+    FROM geo_first
+),
+product_lines AS (
+    SELECT stockcode, description, unitprice, row_id,
+           row_number() OVER (PARTITION BY stockcode ORDER BY isnan(unitprice), unitprice DESC, row_id) AS pick
+    FROM clean_lines
+),
+dim_product AS (
+    SELECT CAST(row_number() OVER (ORDER BY isnan(unitprice), unitprice DESC, row_id) AS BIGINT) AS product_key,
+           stockcode AS stock_code, description, CAST(NULL AS VARCHAR) AS category,
+           CAST(CAST(unitprice AS VARCHAR) AS DECIMAL(10,2)) AS unit_price_ref, 'uci' AS source,
+           CASE WHEN regexp_matches(stockcode, '^[^0-9]')
+                     AND NOT (starts_with(stockcode, 'DCGS') OR starts_with(stockcode, 'gift'))
+                THEN 1 ELSE 0 END AS is_internal
+    FROM product_lines WHERE pick = 1
+),
+customer_stats AS (
+    SELECT customerid, min(row_id) AS first_row, CAST(min(invoicedate) AS DATE) AS first_date,
+           avg(CASE WHEN is_return = 0 THEN quantity END) AS mean_sale_qty
+    FROM clean_lines GROUP BY customerid
+),
+dim_customer AS (
+    SELECT CAST(row_number() OVER (ORDER BY s.first_row) AS BIGINT) AS customer_key,
+           s.customerid AS customer_id,
+           CASE WHEN s.customerid = 'UNKNOWN' THEN 'unknown'
+                WHEN s.mean_sale_qty > 100 THEN 'B2B' ELSE 'B2C' END AS segment,
+           CASE WHEN s.customerid <> 'UNKNOWN' THEN l.country END AS country,
+           CASE WHEN s.customerid <> 'UNKNOWN' THEN s.first_date END AS first_order_date
+    FROM customer_stats s JOIN clean_lines l ON l.row_id = s.first_row
+),
+fact_sales AS (
+    SELECT CAST(row_number() OVER (ORDER BY l.row_id) AS BIGINT) AS sale_id,
+           CAST(year(l.invoicedate) * 10000 + month(l.invoicedate) * 100 + day(l.invoicedate) AS INTEGER)
+               AS date_key,
+           p.product_key, c.customer_key, g.geography_key,
+           l.invoiceno AS invoice_no, l.quantity,
+           CAST(CAST(l.unitprice AS VARCHAR) AS DECIMAL(10,2)) AS unit_price,
+           l.total_revenue, l.is_return, 'uci' AS source
+    FROM clean_lines l
+    LEFT JOIN dim_product p ON l.stockcode IS NOT DISTINCT FROM p.stock_code
+    LEFT JOIN dim_customer c ON l.customerid IS NOT DISTINCT FROM c.customer_id
+    LEFT JOIN dim_geography g ON l.country IS NOT DISTINCT FROM g.country
+)"""
+
+
+def _warehouse_sql(body: str) -> str:
+    from tillroll.operators.cleaning import CLEAN_LINES_PRELUDE
+
+    return CLEAN_LINES_PRELUDE.rstrip() + ",\n" + WAREHOUSE_CTES + "\n" + body
+
+
+DIM_DATE_SQL = _warehouse_sql("SELECT * FROM dim_date")
+DIM_GEOGRAPHY_SQL = _warehouse_sql("SELECT * FROM dim_geography")
+DIM_PRODUCT_SQL = _warehouse_sql("SELECT * FROM dim_product")
+DIM_CUSTOMER_SQL = _warehouse_sql("SELECT * FROM dim_customer")
+# loaded_at is the load time and is not stated.
+FACT_SALES_SQL = _warehouse_sql("SELECT * FROM fact_sales")
+FLAG_INTERNAL_CODES_SQL = _warehouse_sql(
+    """SELECT stockcode AS stock_code,
+       CASE WHEN regexp_matches(stockcode, '^[^0-9]')
+                 AND NOT (starts_with(stockcode, 'DCGS') OR starts_with(stockcode, 'gift'))
+            THEN 1 ELSE 0 END AS is_internal
+FROM (SELECT DISTINCT stockcode FROM clean_lines)"""
+)

@@ -322,3 +322,177 @@ def transform_audit(raw: DataFrame, lines: DataFrame, wh) -> DataFrame:
     for m in metrics[1:]:
         out = out.unionByName(m)
     return out
+
+
+# --- DuckDB statements stating what the profiling queries return --------------------
+
+
+def _raw(body: str) -> str:
+    from tillroll.operators.cleaning import RAW_LINES_CTE
+
+    return "WITH " + RAW_LINES_CTE + "\n" + body
+
+
+def _clean(body: str) -> str:
+    from tillroll.operators.cleaning import CLEAN_LINES_PRELUDE
+
+    return CLEAN_LINES_PRELUDE + body
+
+
+def _wh(body: str) -> str:
+    from tillroll.operators.modelling import _warehouse_sql
+
+    return _warehouse_sql(body)
+
+
+def _hu(num: str, den: str, places: int, scale: int = 1) -> str:
+    from tillroll.functions.sql_text import half_up_sql
+
+    return half_up_sql(num, den, places, scale)
+
+
+_RAW_TYPES = [
+    ("row_id", "bigint"),
+    ("InvoiceNo", "string"),
+    ("StockCode", "string"),
+    ("Description", "string"),
+    ("Quantity", "bigint"),
+    ("InvoiceDate", "timestamp_ntz"),
+    ("UnitPrice", "double"),
+    ("CustomerID", "double"),
+    ("Country", "string"),
+]
+
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS row_count, {len(_RAW_TYPES)} AS column_count FROM invoice_lines"
+    for i, (c, t) in enumerate(_RAW_TYPES)
+)
+
+_CLEAN_COLUMNS = [
+    "row_id", "invoiceno", "stockcode", "description", "quantity", "invoicedate",
+    "unitprice", "customerid", "country", "is_return", "total_revenue",
+]
+_DOUBLE_COLUMNS = {"unitprice", "customerid"}
+
+
+def _missing_sql(stage: str, table: str, columns: list[str], doubles: set[str]) -> str:
+    parts = []
+    for c in columns:
+        test = f"{c} IS NULL OR isnan({c})" if c in doubles else f"{c} IS NULL"
+        parts.append(
+            f"SELECT '{stage}' AS stage, '{c}' AS column_name, count(*) FILTER (WHERE {test}) AS missing, "
+            f"{_hu(f'count(*) FILTER (WHERE {test})', 'count(*)', 2, 100)} AS missing_pct FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_RATES_SQL = _clean(
+    _missing_sql("raw", "raw_lines", _CLEAN_COLUMNS[:9], _DOUBLE_COLUMNS)
+    + "\nUNION ALL\n"
+    + _missing_sql("clean", "clean_lines", _CLEAN_COLUMNS, {"unitprice"})
+)
+
+NONPOSITIVE_PRICES_SQL = """SELECT UnitPrice + 0.0 AS unit_price, count(*) AS lines
+FROM invoice_lines WHERE UnitPrice <= 0
+GROUP BY UnitPrice + 0.0
+ORDER BY lines DESC, unit_price"""
+
+CANCELLATION_SUMMARY_SQL = f"""SELECT count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS cancel_lines,
+       {_hu("count(*) FILTER (WHERE starts_with(InvoiceNo, 'C'))", 'count(*)', 2, 100)} AS cancel_pct,
+       min(Quantity) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS min_cancel_quantity,
+       coalesce(bool_and(Quantity < 0) FILTER (WHERE starts_with(InvoiceNo, 'C')), true) AS all_cancel_negative,
+       count(*) FILTER (WHERE Quantity < 0) AS negative_lines
+FROM invoice_lines"""
+
+_UNEXPLAINED = "SELECT * FROM invoice_lines WHERE Quantity < 0 AND NOT coalesce(starts_with(InvoiceNo, 'C'), false)"
+
+UNEXPLAINED_NEGATIVES_SQL = _UNEXPLAINED
+
+INVOICE_PREFIXES_SQL = f"""SELECT substring(InvoiceNo, 1, 1) AS prefix, count(*) AS lines
+FROM ({_UNEXPLAINED}) GROUP BY substring(InvoiceNo, 1, 1)"""
+
+UNEXPLAINED_PRICE_COUNT_SQL = f"""SELECT count(*) AS lines, count(DISTINCT UnitPrice + 0.0) AS distinct_prices
+FROM ({_UNEXPLAINED})"""
+
+SAMPLE_ROWS_SQL = "SELECT * FROM invoice_lines ORDER BY row_id LIMIT 5"
+
+_QUALITY = [
+    ("null_customer", "CustomerID IS NULL OR isnan(CustomerID)", QUALITY_ACTIONS["null_customer"]),
+    ("null_description", "Description IS NULL", QUALITY_ACTIONS["null_description"]),
+    ("nonpositive_price", "UnitPrice <= 0", QUALITY_ACTIONS["nonpositive_price"]),
+    ("cancellation", "starts_with(InvoiceNo, 'C')", QUALITY_ACTIONS["cancellation"]),
+    ("negative_quantity", "Quantity < 0", QUALITY_ACTIONS["negative_quantity"]),
+    (
+        "stock_adjustment",
+        "Quantity < 0 AND UnitPrice = 0 AND NOT coalesce(starts_with(InvoiceNo, 'C'), false)",
+        QUALITY_ACTIONS["stock_adjustment"],
+    ),
+]
+
+RAW_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{k}' AS issue, count(*) FILTER (WHERE coalesce({c}, false)) AS count, "
+    f"{_hu(f'count(*) FILTER (WHERE coalesce({c}, false))', 'count(*)', 2, 100)} AS share_pct, "
+    f"'{a.replace(chr(39), chr(39) * 2)}' AS action FROM invoice_lines"
+    for k, c, a in _QUALITY
+)
+
+_FUNNEL_BODY = """SELECT (SELECT count(*) FROM raw_lines) AS rows_in,
+       (SELECT count(*) FROM raw_lines) - (SELECT count(*) FROM kept_lines) AS removed_adjustments,
+       (SELECT count(*) FROM kept_lines WHERE is_return = 0) AS sales_after_adjustments,
+       (SELECT count(*) FROM kept_lines WHERE is_return = 1) AS returns_after_adjustments,
+       (SELECT count(*) FROM kept_lines) - (SELECT count(*) FROM clean_lines) AS removed_invalid_price,
+       (SELECT count(*) FROM clean_lines) AS rows_out"""
+
+CLEANING_FUNNEL_SQL = _clean(_FUNNEL_BODY)
+
+REVENUE_RANGE_SQL = _clean(
+    "SELECT min(total_revenue) AS min_revenue, max(total_revenue) AS max_revenue, count(*) AS rows FROM clean_lines"
+)
+
+REVERSED_TRANSACTIONS_SQL = _clean("""SELECT row_id, invoiceno, stockcode, description, quantity, unitprice,
+       customerid, total_revenue, is_return
+FROM clean_lines
+WHERE abs(total_revenue) = (SELECT max(total_revenue) FROM clean_lines)""")
+
+SEGMENT_DISTRIBUTION_SQL = _wh("SELECT segment, count(*) AS customers FROM dim_customer GROUP BY segment")
+
+INTERNAL_CODE_AUDIT_SQL = _wh("""SELECT stock_code, description,
+       starts_with(stock_code, 'DCGS') OR starts_with(stock_code, 'gift') AS exempt, is_internal
+FROM dim_product WHERE regexp_matches(stock_code, '^[^0-9]')
+ORDER BY CAST(stock_code AS BLOB)""")
+
+EXEMPT_CODE_USAGE_SQL = _clean("""SELECT count(DISTINCT stockcode) AS exempt_codes, count(DISTINCT customerid) AS customers
+FROM clean_lines WHERE starts_with(stockcode, 'DCGS') OR starts_with(stockcode, 'gift')""")
+
+NULL_KEY_AUDIT_SQL = _wh("\nUNION ALL\n".join(
+    f"SELECT '{k}' AS key_column, count(*) AS total_rows, count(*) FILTER (WHERE {k} IS NULL) AS null_count "
+    "FROM fact_sales"
+    for k in ("date_key", "product_key", "customer_key", "geography_key")
+))
+
+_AUDIT_METRICS = [
+    ("rows_in", "(SELECT count(*) FROM raw_lines)"),
+    ("removed_adjustments", "(SELECT count(*) FROM raw_lines) - (SELECT count(*) FROM kept_lines)"),
+    ("sales_after_adjustments", "(SELECT count(*) FROM kept_lines WHERE is_return = 0)"),
+    ("returns_after_adjustments", "(SELECT count(*) FROM kept_lines WHERE is_return = 1)"),
+    ("removed_invalid_price", "(SELECT count(*) FROM kept_lines) - (SELECT count(*) FROM clean_lines)"),
+    ("rows_out", "(SELECT count(*) FROM clean_lines)"),
+    ("null_description_after", "(SELECT count(*) FROM clean_lines WHERE description IS NULL)"),
+    ("min_revenue", "(SELECT min(total_revenue) FROM clean_lines)"),
+    ("max_revenue", "(SELECT max(total_revenue) FROM clean_lines)"),
+    ("products", "(SELECT count(*) FROM dim_product)"),
+    ("internal_products", "(SELECT count(*) FROM dim_product WHERE is_internal = 1)"),
+    ("customers", "(SELECT count(*) FROM dim_customer)"),
+    ("b2b_customers", "(SELECT count(*) FROM dim_customer WHERE segment = 'B2B')"),
+    ("unknown_customers", "(SELECT count(*) FROM dim_customer WHERE customer_id = 'UNKNOWN')"),
+    (
+        "fact_null_keys",
+        "(SELECT count(*) FROM fact_sales WHERE date_key IS NULL OR product_key IS NULL "
+        "OR customer_key IS NULL OR geography_key IS NULL)",
+    ),
+]
+
+TRANSFORM_AUDIT_SQL = _wh("\nUNION ALL\n".join(
+    f"SELECT '{m}' AS metric, CAST({e} AS DOUBLE) AS value" for m, e in _AUDIT_METRICS
+))

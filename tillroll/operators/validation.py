@@ -158,3 +158,68 @@ def key_collisions_ci(wh: Warehouse) -> DataFrame:
             )
         )
     return _union_all(frames)
+
+
+# --- DuckDB statements stating what the validation queries return -------------------
+
+
+def _wh(body: str) -> str:
+    from tillroll.operators.modelling import _warehouse_sql
+
+    return _warehouse_sql(body)
+
+
+def _column_rules_sql() -> str:
+    from tillroll.schemas import WAREHOUSE_SCHEMAS
+
+    parts = []
+    for table in TABLE_ORDER:
+        nullable = NULLABLE_COLUMNS.get(table, set())
+        for f in WAREHOUSE_SCHEMAS[table].fields:
+            # loaded_at is stamped at load time and never NULL.
+            if f.name not in nullable:
+                test = "false" if f.name == "loaded_at" else f"{f.name} IS NULL"
+                parts.append((table, f.name, "not_null", test))
+            if f.name in TEXT_LENGTHS and isinstance(f.dataType, T.StringType):
+                parts.append((table, f.name, "max_length", f"coalesce(length({f.name}) > {TEXT_LENGTHS[f.name]}, false)"))
+            if f.name in DECIMAL_RANGES:
+                p, s = DECIMAL_RANGES[f.name]
+                parts.append((table, f.name, "decimal_range", f"{f.name} IS NOT NULL AND TRY_CAST({f.name} AS DECIMAL({p},{s})) IS NULL"))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{r}' AS rule, "
+        f"count(*) FILTER (WHERE {test}) AS violations FROM {t}"
+        for t, c, r, test in parts
+    )
+
+
+CHECK_COLUMNS_SQL = _wh(_column_rules_sql())
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table in TABLE_ORDER:
+        for keys in UNIQUE_KEYS[table]:
+            cols = ", ".join(keys)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
+                "count(*) AS duplicate_values, coalesce(sum(n - 1), 0) AS extra_rows "
+                f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {cols} HAVING count(*) > 1)"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_KEYS_SQL = _wh(_unique_sql())
+
+CHECK_FOREIGN_KEYS_SQL = _wh("\nUNION ALL\n".join(
+    f"SELECT '{k}' AS foreign_key, count(*) AS orphans FROM fact_sales f "
+    f"WHERE f.{k} IS NULL OR NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{k})"
+    for k, d in FOREIGN_KEYS.items()
+))
+
+KEY_COLLISIONS_CI_SQL = _wh("\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, key_value, group_size FROM (
+    SELECT key_value, count(*) OVER (PARTITION BY lower(strip_accents(rtrim(key_value)))) AS group_size
+    FROM (SELECT DISTINCT {c} AS key_value FROM {t} WHERE {c} IS NOT NULL)
+) WHERE group_size > 1"""
+    for t, c in (("dim_geography", "country"), ("dim_product", "stock_code"), ("dim_customer", "customer_id"))
+))

@@ -354,6 +354,40 @@ ORDER BY year
 """
 
 
+def _stated_tables(body: str) -> str:
+    from tillroll.operators.modelling import _warehouse_sql
+
+    return _warehouse_sql(body)
+
+
+# The default statement over the warehouse built in SQL.
+RUN_SQL_SQL = _stated_tables("""SELECT year, SUM(total_revenue) AS total_revenue, SUM(quantity) AS total_units
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+WHERE f.is_return = 0
+GROUP BY year
+ORDER BY year""")
+
+# Rows held per table after one load: the repeated append collides on every one.
+_TABLE_KEYS = [
+    ("dim_date", "date_key"),
+    ("dim_geography", "geography_key"),
+    ("dim_geography", "country"),
+    ("dim_product", "product_key"),
+    ("dim_product", "stock_code,source"),
+    ("dim_customer", "customer_key"),
+    ("dim_customer", "customer_id"),
+    ("fact_sales", "sale_id"),
+]
+APPEND_GUARD_SQL = _stated_tables("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_columns, count(*) AS colliding FROM {t}" for t, k in _TABLE_KEYS
+))
+
+EXPORT_JDBC_SQL = _stated_tables("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("dim_date", "dim_geography", "dim_product", "dim_customer", "fact_sales")
+))
+
+
 def run_sql(spark, data_dir, statement: str = DEFAULT_STATEMENT):
     return run_statement(spark, stored_warehouse(spark, data_dir), statement)
 

@@ -81,3 +81,23 @@ def read_stored_products(spark: SparkSession, path: str) -> DataFrame:
         "source",
         F.col("is_internal").cast("int"),
     )
+
+
+# --- DuckDB statements stating what the transactional reader returns --------------
+
+# The transactional table conformed to raw lines (lower-cased names), as CTE ``raw_lines``.
+TRANSACTION_LINES_CTE = """raw_lines AS (
+    SELECT id AS row_id, invoice_no AS invoiceno, stock_code AS stockcode, description,
+           CAST(quantity AS BIGINT) AS quantity, CAST(invoice_date AS TIMESTAMP) AS invoicedate,
+           CAST(unit_price AS DOUBLE) AS unitprice,
+           CASE WHEN trim(customer_id) = '' THEN NULL
+                ELSE TRY_CAST(trim(customer_id) AS DOUBLE) END AS customerid,
+           country
+    FROM oltp_transactions
+)"""
+
+READ_TRANSACTIONS_SQL = "WITH " + TRANSACTION_LINES_CTE + """
+SELECT row_id, invoiceno AS InvoiceNo, stockcode AS StockCode, description AS Description,
+       quantity AS Quantity, invoicedate AS InvoiceDate, unitprice AS UnitPrice,
+       customerid AS CustomerID, country AS Country
+FROM raw_lines"""

@@ -231,3 +231,11 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     decoded = files.mapInArrow(_decode_batches, DECODED_SCHEMA)
     numbered = number_rows(decoded, [F.col("path"), F.col("sheet_row")], "row_id")
     return numbered.select("row_id", *SHEET_HEADERS)
+
+
+# Lines read back from workbooks written from invoice_lines in row_id order:
+# the same rows, row_id renumbered 1..N in file order, NaN read back as NULL.
+READ_WORKBOOKS_SQL = """SELECT row_number() OVER (ORDER BY row_id) AS row_id, InvoiceNo, StockCode, Description,
+       Quantity, InvoiceDate, CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice,
+       CASE WHEN isnan(CustomerID) THEN NULL ELSE CustomerID END AS CustomerID, Country
+FROM invoice_lines"""
