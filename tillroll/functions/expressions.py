@@ -69,11 +69,14 @@ def cents_half_even(amount: str | Column) -> Column:
     """Round a double to cents with ties to even on the double value.
 
     ``rint(x * 100) / 100`` is the usual floating-point rounding of
-    dataframe libraries (0.125 -> 0.12, 3 x 0.145 -> 0.43). The result is
-    cast to decimal(12, 2); NaN, NULL and out-of-range values give NULL.
+    dataframe libraries (0.125 -> 0.12, 3 x 0.145 -> 0.43). ``rint(x * 100)``
+    is an exact whole number of cents, so the decimal is built from that
+    integer, with no text conversion per row. NaN, NULL and values outside
+    decimal(12, 2) give NULL.
     """
     a = null_if_nan(amount)
-    return (F.rint(a * 100) / 100).try_cast("decimal(12,2)")
+    cents = F.rint(a * 100).try_cast("long")
+    return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).try_cast("decimal(12,2)")
 
 
 def line_revenue_expr(quantity: str | Column, unit_price: str | Column) -> Column:

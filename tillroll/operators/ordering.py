@@ -11,10 +11,11 @@ partition. These helpers keep the work distributed:
    folder, else a persisted copy), so both following jobs see the same
    partition boundaries even if the range sample would differ on a rerun;
 4. aggregate one row per partition, prefix-sum that small table (at most
-   ``spark.sql.shuffle.partitions`` rows) and broadcast it back as offsets.
+   ``spark.sql.shuffle.partitions`` rows) on the driver and broadcast it
+   back as offsets.
 
-Only the per-partition offsets table is broadcast; its size is bounded by
-the partition count, not by the data.
+Only the per-partition offsets table travels through the driver and is
+broadcast; its size is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,16 +59,30 @@ def _ordered_slices(df: DataFrame, order: Sequence[Column], partitions: int | No
 
 
 def _offsets(staged: DataFrame, measure: str) -> DataFrame:
-    """One row per partition with the exclusive prefix of ``measure``."""
-    per_part = staged.groupBy(_PART).agg(
-        F.sum(measure).alias("_tr_total"), F.min(_POS).alias("_tr_first")
+    """One row per partition with the exclusive prefix of ``measure``.
+
+    The table has at most one row per partition, so it is computed once,
+    brought to the driver and broadcast back as a literal table: later uses
+    of the numbered rows do not re-scan them to rebuild it.
+    """
+    per_part = (
+        staged.groupBy(_PART)
+        .agg(F.sum(measure).alias("_tr_total"), F.min(_POS).alias("_tr_first"))
+        .orderBy(_PART)
+        .collect()
     )
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select(
-        _PART,
-        "_tr_first",
-        F.coalesce(F.sum("_tr_total").over(before), F.lit(0)).alias("_tr_offset"),
+    rows, running = [], 0
+    for r in per_part:
+        rows.append((int(r[_PART]), int(r["_tr_first"]), running))
+        running += int(r["_tr_total"] or 0)
+    schema = T.StructType(
+        [
+            T.StructField(_PART, T.IntegerType()),
+            T.StructField("_tr_first", T.LongType()),
+            T.StructField("_tr_offset", T.LongType()),
+        ]
     )
+    return staged.sparkSession.createDataFrame(rows, schema)
 
 
 def number_rows(

@@ -67,12 +67,23 @@ def _max_row_id(lines: DataFrame) -> int | None:
 
 def validate_keys(wh: Warehouse) -> None:
     """Raise LoadRefused when a key repeats or a fact key has no dimension row."""
-    unique = materialize(check_unique_keys(wh))
-    if unique.filter(F.col("duplicate_values") > 0).count():
-        raise LoadRefused("duplicate key values", unique)
-    fks = materialize(check_foreign_keys(wh))
-    if fks.filter(F.col("orphans") > 0).count():
-        raise LoadRefused("fact keys without a dimension row", fks)
+    spark = wh.fact_sales.sparkSession
+    unique = check_unique_keys(wh)
+    found = unique.collect()
+    if any(r.duplicate_values > 0 for r in found):
+        raise LoadRefused("duplicate key values", spark.createDataFrame(found, unique.schema))
+    fks = check_foreign_keys(wh)
+    found = fks.collect()
+    if any(r.orphans > 0 for r in found):
+        raise LoadRefused("fact keys without a dimension row", spark.createDataFrame(found, fks.schema))
+
+
+def _refuse_collisions(collisions: DataFrame, message: str) -> None:
+    """Raise LoadRefused when any new key is already stored (one row per key checked)."""
+    found = collisions.collect()
+    if any(r.colliding > 0 for r in found):
+        spark = collisions.sparkSession
+        raise LoadRefused(message, spark.createDataFrame(found, collisions.schema))
 
 
 def guard_append(new: Warehouse, store: WarehouseStore) -> DataFrame:
@@ -93,9 +104,7 @@ def load_warehouse(
     """Validate, then write the five tables as one committed load."""
     validate_keys(wh)
     if mode == "append":
-        collisions = materialize(guard_append(wh, store))
-        if collisions.filter(F.col("colliding") > 0).count():
-            raise LoadRefused("append repeats stored keys", collisions)
+        _refuse_collisions(guard_append(wh, store), "append repeats stored keys")
     findings = check_columns(wh)
     report = store.write_load(wh.tables(), mode=mode, feed=feed, max_row_id=max_row_id)
     return LoadResult(report, findings)
@@ -229,9 +238,7 @@ def incremental_load(
     added = incremental_rows(stored, lines, source, loaded_at)
     merged = Warehouse(**{t: stored.table(t).unionByName(added.table(t)) for t in TABLE_ORDER})
     validate_keys(merged)
-    collisions = materialize(key_collisions(added, stored))
-    if collisions.filter(F.col("colliding") > 0).count():
-        raise LoadRefused("incremental rows repeat stored keys", collisions)
+    _refuse_collisions(key_collisions(added, stored), "incremental rows repeat stored keys")
     before = {t: stored.table(t).count() for t in TABLE_ORDER}
     max_id = _max_row_id(low if mark is None else low.filter(F.col("row_id") > F.lit(mark)))
     report = store.write_load(
