@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import (
     UNKNOWN_CUSTOMER,
@@ -172,19 +173,53 @@ def _fact_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_threshold(spark) -> int:
+    """The session's broadcast-join threshold in bytes (-1 when disabled)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    digits = text.rstrip("bkmg")
+    unit = text[len(digits):] or "b"
+    return int(float(digits) * _SIZE_UNITS.get(unit, 1))
+
+
+def checked_broadcast(lookup: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast only when its measured size fits.
+
+    The size is measured with one aggregate over the (already materialised)
+    table: text bytes plus eight bytes per other column and row. Within the
+    limit (default: the session's broadcast threshold) the join becomes a
+    broadcast hash join and the large side is not shuffled at all; beyond it
+    the table is left to a sort-merge join, where adaptive execution splits
+    skewed keys.
+    """
+    limit = broadcast_threshold(lookup.sparkSession) if limit_bytes is None else limit_bytes
+    if limit < 0:
+        return lookup
+    width = F.lit(0)
+    for f in lookup.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            width = width + F.coalesce(F.length(f.name), F.lit(0)) + 8
+        else:
+            width = width + 8
+    size = lookup.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(lookup) if size <= limit else lookup
+
+
 def attach_keys(
     facts: DataFrame, products: DataFrame, customers: DataFrame, geographies: DataFrame
 ) -> DataFrame:
     """Left-join the three looked-up keys; NULL matches NULL.
 
-    The date key is computed, not looked up. Join strategies are left to
-    adaptive execution: it broadcasts a dimension whose measured size is
-    small and splits skewed keys (such as the shared UNKNOWN customer) in a
-    sort-merge join otherwise.
+    The date key is computed, not looked up. Each lookup is broadcast only
+    after its size is checked (``checked_broadcast``); a lookup too large to
+    broadcast joins by sort-merge, with skewed keys such as the shared
+    UNKNOWN customer split by adaptive execution.
     """
-    p = products.select(F.col("stock_code").alias("_p_code"), "product_key")
-    c = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    g = geographies.select(F.col("country").alias("_g_country"), "geography_key")
+    p = checked_broadcast(products.select(F.col("stock_code").alias("_p_code"), "product_key"))
+    c = checked_broadcast(customers.select(F.col("customer_id").alias("_c_id"), "customer_key"))
+    g = checked_broadcast(geographies.select(F.col("country").alias("_g_country"), "geography_key"))
     return (
         facts.join(p, facts["stockcode"].eqNullSafe(p["_p_code"]), "left")
         .join(c, facts["customerid"].eqNullSafe(c["_c_id"]), "left")
