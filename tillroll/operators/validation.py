@@ -107,14 +107,46 @@ def check_foreign_keys(wh: Warehouse) -> DataFrame:
     return _union_all(frames)
 
 
+def _dense_range(keys: DataFrame, column: str) -> tuple[int, int] | None:
+    """(min, max) when the non-null values of ``column`` are exactly min..max.
+
+    Holds for surrogate keys, which are assigned as consecutive numbers;
+    uniqueness is checked separately before any load.
+    """
+    if not isinstance(keys.schema[column].dataType, (T.LongType, T.IntegerType)):
+        return None
+    row = keys.agg(F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row.n == 0 or row.hi - row.lo + 1 != row.n:
+        return None
+    return int(row.lo), int(row.hi)
+
+
 def key_collisions(new: Warehouse, stored: Warehouse) -> DataFrame:
-    """New rows whose key value is already stored, per table and key (NULLs equal)."""
+    """New rows whose key value is already stored, per table and key (NULLs equal).
+
+    When the new values of a single integer key form a dense range (as
+    surrogate keys do), the count is the number of stored keys inside that
+    range: a filtered scan of the stored keys, with no shuffle. Other keys
+    are compared with a semi-join.
+    """
+    spark = new.fact_sales.sparkSession
     frames = []
     for table in TABLE_ORDER:
         for keys in UNIQUE_KEYS[table]:
             if table == "dim_geography" and keys != ["geography_key"]:
                 keys = ["country"]
             incoming = new.table(table).select(*keys)
+            label = ",".join(keys)
+            dense = _dense_range(incoming, keys[0]) if len(keys) == 1 else None
+            if dense is not None:
+                lo, hi = dense
+                hits = stored.table(table).filter(F.col(keys[0]).between(lo, hi)).count()
+                frames.append(
+                    spark.createDataFrame(
+                        [(table, label, int(hits))], "table_name string, key_columns string, colliding bigint"
+                    )
+                )
+                continue
             existing = stored.table(table).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
             cond = reduce(
                 lambda a, b: a & b, [incoming[k].eqNullSafe(existing[f"_s_{k}"]) for k in keys]
@@ -123,7 +155,7 @@ def key_collisions(new: Warehouse, stored: Warehouse) -> DataFrame:
             frames.append(
                 hits.agg(F.count(F.lit(1)).alias("colliding")).select(
                     F.lit(table).alias("table_name"),
-                    F.lit(",".join(keys)).alias("key_columns"),
+                    F.lit(label).alias("key_columns"),
                     F.col("colliding").cast("long"),
                 )
             )
