@@ -16,6 +16,7 @@ from tillroll.functions import (
     UNKNOWN_CUSTOMER,
     is_cancellation,
     ratio_half_up,
+    return_flag,
     starts_with_any,
 )
 from tillroll.operators.cleaning import (
@@ -23,7 +24,6 @@ from tillroll.operators.cleaning import (
     lowercase_columns,
     stock_adjustment,
 )
-from tillroll.functions import return_flag
 
 
 def profile_table(df: DataFrame) -> DataFrame:

@@ -23,16 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import is_internal_code, stored_price
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.modelling import (
     DEFAULT_SOURCE,
+    build_warehouse,
     calendar,
     customer_profiles,
     fact_sales,
     product_representatives,
 )
-from tillroll.functions import is_internal_code, stored_price
-from tillroll.operators.modelling import build_warehouse
 from tillroll.operators.ordering import materialize, number_rows
 from tillroll.operators.validation import (
     check_columns,
@@ -40,7 +40,7 @@ from tillroll.operators.validation import (
     check_unique_keys,
     key_collisions,
 )
-from tillroll.schemas import TABLE_ORDER, Warehouse
+from tillroll.schemas import TABLE_ORDER, UNIQUE_KEYS, Warehouse
 from tillroll.sources.store import WarehouseStore
 
 SPREADSHEET_FEED = "invoice_lines"
@@ -87,10 +87,18 @@ def _refuse_collisions(collisions: DataFrame, message: str) -> None:
 
 
 def guard_append(new: Warehouse, store: WarehouseStore) -> DataFrame:
-    """Collisions of the new load's keys with rows already stored."""
+    """Collisions of the new load's keys with rows already stored.
+
+    An empty store holds nothing to collide with, so every count is 0.
+    """
     if store.is_empty():
-        empty = Warehouse(**{t: new.table(t).limit(0) for t in TABLE_ORDER})
-        return key_collisions(new, empty)
+        spark = new.fact_sales.sparkSession
+        rows = []
+        for table in TABLE_ORDER:
+            for keys in UNIQUE_KEYS[table]:
+                keys = ["country"] if table == "dim_geography" and keys != ["geography_key"] else keys
+                rows.append((table, ",".join(keys), 0))
+        return spark.createDataFrame(rows, "table_name string, key_columns string, colliding bigint")
     return key_collisions(new, store.read())
 
 

@@ -293,6 +293,10 @@ def weekday_sales_all_days(spark, data_dir):
     return analytics.weekday_sales(stored_warehouse(spark, data_dir), include_weekends=True)
 
 
+def monthly_trend_yoy(spark, data_dir):
+    return analytics.monthly_trend_yoy(stored_warehouse(spark, data_dir))
+
+
 def monthly_growth(spark, data_dir):
     return analytics.monthly_growth(stored_warehouse(spark, data_dir))
 

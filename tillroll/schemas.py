@@ -189,6 +189,13 @@ SURROGATE_KEYS = {
 }
 
 
+def conform_columns(df: DataFrame, table: str) -> DataFrame:
+    """Select a warehouse table's columns by name and cast them to its declared types."""
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields])
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The five star-schema tables as DataFrames."""

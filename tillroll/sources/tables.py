@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import RAW_SCHEMA, TRANSACTIONS_SCHEMA
+from tillroll.schemas import RAW_SCHEMA, TRANSACTIONS_SCHEMA, conform_columns
 
 INVOICE_LINES = "invoice_lines"
 TRANSACTIONS = "oltp_transactions"
@@ -62,25 +62,13 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stored_customers(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("customer_key").cast("long"),
-        "customer_id",
-        "segment",
-        "country",
-        F.col("first_order_date").cast("date"),
-    )
+    """The customer dimension a warehouse already holds, in the warehouse layout."""
+    return conform_columns(spark.read.parquet(path), "dim_customer")
 
 
 def read_stored_products(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("product_key").cast("long"),
-        "stock_code",
-        "description",
-        "category",
-        F.col("unit_price_ref").cast("decimal(10,2)"),
-        "source",
-        F.col("is_internal").cast("int"),
-    )
+    """The product dimension a warehouse already holds, in the warehouse layout."""
+    return conform_columns(spark.read.parquet(path), "dim_product")
 
 
 # --- DuckDB statements stating what the transactional reader returns --------------
