@@ -26,8 +26,8 @@ def test_seeded_sample_is_repeatable_across_partitionings(spark):
 def test_seeded_sample_gives_every_row_the_same_chance(spark):
     rows, n, seeds = 200, 10, 1000
     # The same ranking sample_rows uses, for 1000 seeds at once.
-    grid = spark.range(seeds).withColumnRenamed("id", "seed").crossJoin(
-        spark.range(rows).withColumnRenamed("id", "row_id")
+    grid = spark.range(seeds * rows).select(
+        F.floor(F.col("id") / rows).alias("seed"), (F.col("id") % rows).alias("row_id")
     )
     rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.xxhash64("seed", "row_id"), "row_id"))
     picked = grid.withColumn("k", rank).filter(F.col("k") <= n).groupBy("row_id").count().collect()
