@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,26 +124,53 @@ def dim_product(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     )
 
 
+def first_order_date() -> Column:
+    """Aggregate: date of a customer's earliest line, returns included."""
+    return F.to_date(F.min("invoicedate"))
+
+
+def mean_sale_quantity() -> Column:
+    """Aggregate: mean quantity over a customer's sales lines (NULL without any)."""
+    return F.avg(F.when(F.col("is_return") == 0, F.col("quantity")))
+
+
+def segment_customers(mean_quantity: Column, threshold: float = B2B_MEAN_QUANTITY) -> Column:
+    """'B2B' when the mean quantity per sales line is above ``threshold``, else 'B2C'.
+
+    Exactly the threshold, and customers with only returns, are 'B2C'.
+    """
+    return F.when(mean_quantity > threshold, F.lit("B2B")).otherwise(F.lit("B2C"))
+
+
+def unknown_member(customers: DataFrame, id_column: str = "customerid") -> DataFrame:
+    """The shared guest member: segment 'unknown', no country, no first order date."""
+    unknown = F.col(id_column) == UNKNOWN_CUSTOMER
+    return customers.withColumns(
+        {
+            "segment": F.when(unknown, F.lit("unknown")).otherwise(F.col("segment")),
+            "country": F.when(~unknown, F.col("country")),
+            "first_order_date": F.when(~unknown, F.col("first_order_date")),
+        }
+    )
+
+
 def customer_profiles(lines: DataFrame) -> DataFrame:
-    """Per customer id: first row, country of that row, first order date, segment."""
-    sale_qty = F.when(F.col("is_return") == 0, F.col("quantity"))
+    """Per customer id, in one aggregation: first row, country of that row,
+    first order date and segment, with the guest member's overrides."""
     agg = lines.groupBy("customerid").agg(
         F.min("row_id").alias("first_row"),
-        F.min_by("country", "row_id").alias("first_country"),
-        F.to_date(F.min("invoicedate")).alias("first_date"),
-        F.avg(sale_qty).alias("mean_sale_qty"),
+        F.min_by("country", "row_id").alias("country"),
+        first_order_date().alias("first_order_date"),
+        mean_sale_quantity().alias("mean_sale_qty"),
     )
-    unknown = F.col("customerid") == UNKNOWN_CUSTOMER
-    return agg.select(
+    profiles = agg.select(
         "customerid",
         "first_row",
-        F.when(unknown, F.lit("unknown"))
-        .when(F.col("mean_sale_qty") > B2B_MEAN_QUANTITY, F.lit("B2B"))
-        .otherwise(F.lit("B2C"))
-        .alias("segment"),
-        F.when(~unknown, F.col("first_country")).alias("country"),
-        F.when(~unknown, F.col("first_date")).alias("first_order_date"),
+        segment_customers(F.col("mean_sale_qty")).alias("segment"),
+        "country",
+        "first_order_date",
     )
+    return unknown_member(profiles)
 
 
 def dim_customer(lines: DataFrame) -> DataFrame:
@@ -240,8 +267,13 @@ def fact_sales(
     """Sales fact at invoice-line grain; sale_id follows row_id."""
     keyed = attach_keys(_fact_lines(lines), products, customers, geographies)
     numbered = number_rows(keyed, [F.col("row_id")], "sale_id", start=first_sale_id)
+    return add_lineage(numbered, source, loaded_at)
+
+
+def add_lineage(fact: DataFrame, source: str = DEFAULT_SOURCE, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The fact's lineage columns: the feed it came from and the load time."""
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
-    return numbered.select(
+    return fact.select(
         "sale_id",
         "date_key",
         "product_key",
