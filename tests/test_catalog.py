@@ -12,7 +12,7 @@ def test_create_warehouse_is_idempotent(spark, tmp_path):
     first = create_warehouse(spark, "retail_test", str(tmp_path / "db"))
     second = create_warehouse(spark, "retail_test", str(tmp_path / "db"))
     assert first == second == [f"retail_test.{t}" for t in TABLE_ORDER]
-    names = {r.tableName for r in list_tables(spark, "retail_test").collect()}
+    names = {r.tableName for r in list_tables(spark, "retail_test").collect() if not r.isTemporary}
     assert names == set(TABLE_ORDER)
     for t in TABLE_ORDER:
         assert spark.table(f"retail_test.{t}").schema.names == WAREHOUSE_SCHEMAS[t].names
