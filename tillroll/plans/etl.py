@@ -304,3 +304,67 @@ def dimension_merge(
             stored_products, built_products, ["stock_code", "source"], "product_key"
         ),
     }
+
+
+# --- DuckDB statements stating what the incremental load and the merge return ------
+
+
+def _spreadsheet_warehouse_and_transactions() -> str:
+    """CTEs: the warehouse built from invoice_lines, and ``tx_clean``, the clean
+    lines of the transactional table."""
+    from tillroll.operators.cleaning import CLEANING_CTES
+    from tillroll.operators.modelling import _warehouse_sql
+    from tillroll.sources.tables import TRANSACTION_LINES_CTE
+
+    tx = (TRANSACTION_LINES_CTE + ",\n" + CLEANING_CTES).replace("raw_lines", "tx_raw")
+    tx = tx.replace("kept_lines", "tx_kept").replace("clean_lines", "tx_clean")
+    return _warehouse_sql("").rstrip() + ",\n" + tx
+
+
+_ADDED_ROWS = """added AS (
+    SELECT 'dim_date' AS table_name, (SELECT count(*) FROM dim_date) AS rows_before,
+           (SELECT count(*) FROM (SELECT unnest(generate_series(
+                (SELECT max(full_date) FROM dim_date) + INTERVAL 1 DAY,
+                CAST((SELECT max(invoicedate) FROM tx_clean) AS DATE), INTERVAL 1 DAY)))) AS rows_added
+    UNION ALL
+    SELECT 'dim_geography', (SELECT count(*) FROM dim_geography),
+           (SELECT count(*) FROM (SELECT DISTINCT country FROM tx_clean) t
+            WHERE NOT EXISTS (SELECT 1 FROM dim_geography g WHERE g.country IS NOT DISTINCT FROM t.country))
+    UNION ALL
+    SELECT 'dim_product', (SELECT count(*) FROM dim_product),
+           (SELECT count(*) FROM (SELECT DISTINCT stockcode FROM tx_clean) t
+            WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.stock_code = t.stockcode AND p.source = 'uci'))
+    UNION ALL
+    SELECT 'dim_customer', (SELECT count(*) FROM dim_customer),
+           (SELECT count(*) FROM (SELECT DISTINCT customerid FROM tx_clean) t
+            WHERE NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = t.customerid))
+    UNION ALL
+    SELECT 'fact_sales', (SELECT count(*) FROM fact_sales), (SELECT count(*) FROM tx_clean)
+)"""
+
+INCREMENTAL_OLTP_LOAD_SQL = (
+    _spreadsheet_warehouse_and_transactions()
+    + ",\n"
+    + _ADDED_ROWS
+    + "\nSELECT table_name, rows_before, rows_added, rows_before + rows_added AS rows_after FROM added"
+)
+
+
+def _merge_sql(dimension: str, stored: str, built: str, natural: str, key: str, match: str) -> str:
+    return f"""SELECT '{dimension}' AS dimension, {natural} AS natural_key, {key} AS surrogate_key, false AS is_new
+FROM {stored}
+UNION ALL
+SELECT '{dimension}', b.{natural},
+       (SELECT max({key}) FROM {stored}) + row_number() OVER (ORDER BY b.{key}), true
+FROM {built} b
+WHERE NOT EXISTS (SELECT 1 FROM {stored} s WHERE {match})"""
+
+
+DIMENSION_MERGE_SQL = _spreadsheet_warehouse_and_transactions() + "\n" + (
+    _merge_sql("customer", "dw_customers", "dim_customer", "customer_id", "customer_key", "s.customer_id = b.customer_id")
+    + "\nUNION ALL\n"
+    + _merge_sql(
+        "product", "dw_products", "dim_product", "stock_code", "product_key",
+        "s.stock_code = b.stock_code AND s.source = b.source",
+    )
+)
