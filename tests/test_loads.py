@@ -117,3 +117,16 @@ def test_jdbc_export_round_trip_and_refusal(spark):
     assert _rows(back.select(*wh.dim_product.columns)) == _rows(wh.dim_product)
     with pytest.raises(ExportRefused):
         export_jdbc(wh, url, props)
+
+
+def test_transactions_read_over_jdbc_match_the_table(spark):
+    from tillroll.sources.tables import read_transactions, read_transactions_jdbc, read_transactions_table, table_path
+
+    path = table_path(SMALL, "oltp_transactions")
+    folder = tempfile.mkdtemp(prefix="tillroll-derby-")
+    url = f"jdbc:derby:{folder}/oltp;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    read_transactions_table(spark, path).write.jdbc(url, "transactions", properties=props)
+    got = read_transactions_jdbc(spark, url, "transactions", props, partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert _rows(got) == _rows(read_transactions(spark, path))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
+    CANCEL_PREFIX,
     NO_DESCRIPTION,
     customer_text,
     is_cancellation,
@@ -43,9 +44,9 @@ def drop_stock_adjustments(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.coalesce(test, F.lit(False)))
 
 
-def flag_returns(lines: DataFrame) -> DataFrame:
-    """Add ``is_return`` = 1 when the invoice starts with upper-case 'C'."""
-    return lines.withColumn("is_return", return_flag("invoiceno"))
+def flag_returns(lines: DataFrame, prefix: str = CANCEL_PREFIX) -> DataFrame:
+    """Add ``is_return`` = 1 when the invoice starts with ``prefix`` (case-sensitive)."""
+    return lines.withColumn("is_return", return_flag("invoiceno", prefix))
 
 
 def normalize_customer_id(lines: DataFrame) -> DataFrame:

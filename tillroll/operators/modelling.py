@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import (
+    EXEMPT_CODE_PREFIXES,
     UNKNOWN_CUSTOMER,
     date_key,
     full_day_name,
@@ -77,9 +78,15 @@ def dim_geography(lines: DataFrame) -> DataFrame:
     )
 
 
-def flag_internal_codes(codes: DataFrame, column: str = "stock_code") -> DataFrame:
-    """Add ``is_internal``: fee and adjustment codes rather than real products."""
-    return codes.withColumn("is_internal", is_internal_code(column))
+def flag_internal_codes(
+    codes: DataFrame, column: str = "stock_code", exempt: tuple[str, ...] = EXEMPT_CODE_PREFIXES
+) -> DataFrame:
+    """Add ``is_internal``: fee and adjustment codes rather than real products.
+
+    A code is internal when it does not start with a digit, unless it starts
+    with one of the ``exempt`` prefixes (case-sensitive).
+    """
+    return codes.withColumn("is_internal", is_internal_code(column, exempt))
 
 
 def product_representatives(lines: DataFrame) -> DataFrame:

@@ -61,6 +61,38 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return conform_transactions(read_transactions_table(spark, path))
 
 
+def read_transactions_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str = "transactions",
+    properties: dict | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Read the transactional table over JDBC and conform it to raw lines.
+
+    The read is split into ``partitions`` parallel range queries on ``id``;
+    the bounds come from one MIN/MAX aggregate pushed down to the database
+    (quoted by Spark's dialect for that database), so no partition is left
+    empty by guessed bounds.
+    """
+    properties = dict(properties or {})
+    whole = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
+    lo, hi = whole.agg(F.min("id"), F.max("id")).first()
+    if lo is None:
+        tx = spark.read.jdbc(url, table, properties=properties)
+    else:
+        tx = spark.read.jdbc(
+            url,
+            table,
+            column="id",
+            lowerBound=int(lo),
+            upperBound=int(hi) + 1,
+            numPartitions=max(1, partitions),
+            properties=properties,
+        )
+    return conform_transactions(tx.toDF(*[c.lower() for c in tx.columns]))
+
+
 def read_stored_customers(spark: SparkSession, path: str) -> DataFrame:
     """The customer dimension a warehouse already holds, in the warehouse layout."""
     return conform_columns(spark.read.parquet(path), "dim_customer")
