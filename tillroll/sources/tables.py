@@ -61,6 +61,25 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return conform_transactions(read_transactions_table(spark, path))
 
 
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export of the transactional table (header row, explicit
+    schema, nothing inferred) and conform it to raw invoice lines.
+
+    Empty fields are NULL; text keeps its surrounding spaces; timestamps are
+    read as written, with no time-zone shift for the wall-clock invoice time.
+    """
+    tx = (
+        spark.read.schema(TRANSACTIONS_SCHEMA)
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )
+    return conform_transactions(tx)
+
+
 def read_transactions_jdbc(
     spark: SparkSession,
     url: str,
