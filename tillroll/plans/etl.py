@@ -65,14 +65,18 @@ def _max_row_id(lines: DataFrame) -> int | None:
     return lines.agg(F.max("row_id")).first()[0]
 
 
-def validate_keys(wh: Warehouse) -> None:
-    """Raise LoadRefused when a key repeats or a fact key has no dimension row."""
+def validate_keys(wh: Warehouse, references: Warehouse | None = None) -> None:
+    """Raise LoadRefused when a key repeats or a fact key has no dimension row.
+
+    Uniqueness is checked within ``wh``; foreign keys of ``wh``'s fact are
+    checked against the dimensions of ``references`` (default: ``wh``).
+    """
     spark = wh.fact_sales.sparkSession
     unique = check_unique_keys(wh)
     found = unique.collect()
     if any(r.duplicate_values > 0 for r in found):
         raise LoadRefused("duplicate key values", spark.createDataFrame(found, unique.schema))
-    fks = check_foreign_keys(wh)
+    fks = check_foreign_keys(references if references is not None else wh)
     found = fks.collect()
     if any(r.orphans > 0 for r in found):
         raise LoadRefused("fact keys without a dimension row", spark.createDataFrame(found, fks.schema))
@@ -244,8 +248,15 @@ def incremental_load(
         raw = raw.filter(F.col("row_id") > F.lit(mark))
     lines = clean_lines(raw)
     added = incremental_rows(stored, lines, source, loaded_at)
-    merged = Warehouse(**{t: stored.table(t).unionByName(added.table(t)) for t in TABLE_ORDER})
-    validate_keys(merged)
+    # Stored rows were validated when they were loaded, so checking the new
+    # rows among themselves, their fact keys against the merged dimensions,
+    # and their keys against the stored ones proves the merged tables valid;
+    # the cost follows the new rows, not everything ever loaded.
+    merged_dims = {
+        t: stored.table(t).unionByName(added.table(t))
+        for t in ("dim_date", "dim_geography", "dim_product", "dim_customer")
+    }
+    validate_keys(added, Warehouse(**merged_dims, fact_sales=added.fact_sales))
     _refuse_collisions(key_collisions(added, stored), "incremental rows repeat stored keys")
     before = {t: stored.table(t).count() for t in TABLE_ORDER}
     max_id = _max_row_id(low if mark is None else low.filter(F.col("row_id") > F.lit(mark)))
