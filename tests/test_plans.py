@@ -63,3 +63,10 @@ def test_fact_is_not_shuffled_for_key_lookups(spark):
     )
     plan = plan_text(keyed)
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin LeftOuter") == 3
+
+
+def test_foreign_key_check_does_not_shuffle_the_fact(spark):
+    from tillroll.operators.validation import check_foreign_keys
+
+    plan = plan_text(check_foreign_keys(jobs.built_warehouse(spark, FOLDER)))
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin LeftAnti") == 4

@@ -95,10 +95,18 @@ def check_unique_keys(wh: Warehouse) -> DataFrame:
 
 
 def check_foreign_keys(wh: Warehouse) -> DataFrame:
-    """Fact rows whose key is NULL or has no dimension row, per foreign key."""
+    """Fact rows whose key is NULL or has no dimension row, per foreign key.
+
+    Each dimension's key column is broadcast after a size check, so the
+    fact's keys are not shuffled for the anti-joins unless a dimension is
+    too large to broadcast.
+    """
+    from tillroll.operators.modelling import checked_broadcast
+
     frames = []
     for key, dim in FOREIGN_KEYS.items():
-        orphans = wh.fact_sales.select(key).join(wh.table(dim).select(key), key, "left_anti")
+        keys = checked_broadcast(wh.table(dim).select(key))
+        orphans = wh.fact_sales.select(key).join(keys, key, "left_anti")
         frames.append(
             orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
                 F.lit(key).alias("foreign_key"), F.col("orphans").cast("long")
