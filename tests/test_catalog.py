@@ -27,3 +27,19 @@ def test_views_and_sql(spark):
     products = run_statement(spark, wh, "SELECT SUM(total_revenue) AS r FROM vw_top_products").first().r
     countries = run_statement(spark, wh, "SELECT SUM(total_revenue) AS r FROM vw_revenue_by_country").first().r
     assert total == monthly == products == countries
+
+
+def test_column_defaults(spark, tmp_path):
+    create_warehouse(spark, "retail_defaults", str(tmp_path / "db"))
+    spark.sql(
+        "INSERT INTO retail_defaults.dim_customer (customer_key, customer_id, country, first_order_date) "
+        "VALUES (1, 'UNKNOWN', NULL, NULL)"
+    )
+    assert spark.table("retail_defaults.dim_customer").first().segment == "unknown"
+    spark.sql(
+        "INSERT INTO retail_defaults.fact_sales (sale_id, date_key, product_key, customer_key, geography_key, "
+        "invoice_no, quantity, unit_price, total_revenue, source) "
+        "VALUES (1, 20240101, 1, 1, 1, '1', 1, 1.00, 1.00, 'uci')"
+    )
+    row = spark.table("retail_defaults.fact_sales").first()
+    assert row.is_return == 0 and row.loaded_at is not None

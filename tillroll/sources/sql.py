@@ -31,17 +31,32 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN {database}" if database else "SHOW TABLES")
 
 
-def _ddl_type(dtype) -> str:
-    return dtype.simpleString()
+# Column defaults the warehouse declares: flags default to 0, the segment to
+# 'unknown' and the load time to the current time.
+COLUMN_DEFAULTS = {
+    ("dim_date", "is_weekend"): "0",
+    ("dim_date", "is_holiday"): "0",
+    ("dim_product", "is_internal"): "0",
+    ("dim_customer", "segment"): "'unknown'",
+    ("fact_sales", "is_return"): "0",
+    ("fact_sales", "loaded_at"): "CURRENT_TIMESTAMP",
+}
+
+
+def _column_ddl(table: str, field) -> str:
+    ddl = f"{field.name} {field.dataType.simpleString()}"
+    default = COLUMN_DEFAULTS.get((table, field.name))
+    return f"{ddl} DEFAULT {default}" if default else ddl
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
-    """Create the database and the five empty Parquet tables if they do not exist."""
+    """Create the database and the five empty Parquet tables if they do not
+    exist, with the warehouse's column defaults."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     created = []
     for name in TABLE_ORDER:
-        cols = ", ".join(f"{f.name} {_ddl_type(f.dataType)}" for f in WAREHOUSE_SCHEMAS[name].fields)
+        cols = ", ".join(_column_ddl(name, f) for f in WAREHOUSE_SCHEMAS[name].fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet")
         created.append(f"{database}.{name}")
     return created
