@@ -43,3 +43,19 @@ def test_column_defaults(spark, tmp_path):
     )
     row = spark.table("retail_defaults.fact_sales").first()
     assert row.is_return == 0 and row.loaded_at is not None
+
+
+def test_load_into_catalog_refuses_a_repeat(spark, tmp_path):
+    import pytest
+
+    from tillroll.plans import etl
+
+    create_warehouse(spark, "retail_loaded", str(tmp_path / "db"))
+    wh = jobs.built_warehouse(spark, data_dir("sf0.001"))
+    counts = {r.table_name: r.rows for r in etl.load_catalog(wh, "retail_loaded").collect()}
+    assert counts == {t: wh.table(t).count() for t in TABLE_ORDER}
+    with pytest.raises(etl.LoadRefused):
+        etl.load_catalog(wh, "retail_loaded")
+    assert {t: spark.table(f"retail_loaded.{t}").count() for t in TABLE_ORDER} == counts
+    again = {r.table_name: r.rows for r in etl.load_catalog(wh, "retail_loaded", mode="overwrite").collect()}
+    assert again == counts

@@ -379,3 +379,30 @@ DIMENSION_MERGE_SQL = _spreadsheet_warehouse_and_transactions() + "\n" + (
         "s.stock_code = b.stock_code AND s.source = b.source",
     )
 )
+
+
+def load_catalog(wh: Warehouse, database: str, mode: str = "append") -> DataFrame:
+    """Validate, then insert the five tables into catalog tables of ``database``
+    (created by ``sources.sql.create_warehouse``), dimensions first.
+
+    Keys, foreign keys and, when appending, collisions with the rows the
+    catalog tables already hold are checked before the first insert, so a
+    refused load inserts nothing. Five catalog inserts are not one atomic
+    commit; use ``WarehouseStore`` where a stop must never leave a partial
+    load. Returns rows inserted per table.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown mode {mode!r}")
+    spark = wh.fact_sales.sparkSession
+    validate_keys(wh)
+    if mode == "append":
+        held = Warehouse(**{t: spark.table(f"{database}.{t}") for t in TABLE_ORDER})
+        _refuse_collisions(key_collisions(wh, held), "append repeats stored keys")
+    rows = []
+    for table in TABLE_ORDER:
+        df = wh.table(table)
+        df.select(*spark.table(f"{database}.{table}").columns).write.insertInto(
+            f"{database}.{table}", overwrite=(mode == "overwrite")
+        )
+        rows.append((table, spark.table(f"{database}.{table}").count()))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
