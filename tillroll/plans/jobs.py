@@ -60,7 +60,7 @@ def warehouse_store(spark: SparkSession, data_dir: str) -> WarehouseStore:
     """The store holding the warehouse loaded from ``data_dir`` in this session."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     store = _STORES.get(key)
-    if store is None or store.is_empty():
+    if store is None:
         store = WarehouseStore(spark, scratch_root(spark, "warehouse"))
         etl.warehouse_etl(raw_lines(spark, data_dir), store, mode="overwrite")
         _STORES[key] = store
