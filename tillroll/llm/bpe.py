@@ -20,6 +20,7 @@ import json
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -128,10 +129,10 @@ class WordEncoder:
                 start = match.end()
         return found
 
-    def _chunk(self, chunk: str) -> tuple[int, str, str]:
-        """Token count, ids and token texts of a run without white space."""
+    def _chunk(self, chunk: str) -> tuple[int, str, str, bytes]:
+        """Token count, ids in decimal, token texts and packed ids of a run without white space."""
         ids = self._ids(chunk)
-        return len(ids), " ".join(map(str, ids)), " ".join(self.token[i] for i in ids)
+        return len(ids), " ".join(map(str, ids)), " ".join(self.token[i] for i in ids), np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str | None) -> list[int]:
         return [i for chunk in self.chunks.findall(text or "") for i in self._ids(chunk)]
@@ -140,11 +141,9 @@ class WordEncoder:
         """The tokens' texts with a space between them; the vocabulary names no other decoder."""
         return " ".join(self.token[i] for i in ids if i in self.token)
 
-    def encode_and_decode(self, text: str | None) -> tuple[int, str, str]:
-        """Token count, ids joined by spaces, and the decoded text."""
-        found = [self.chunk(c) for c in self.chunks.findall(text or "")]
-        found = [f for f in found if f[0]]
-        return sum(f[0] for f in found), " ".join(f[1] for f in found), " ".join(f[2] for f in found)
+    def encoded_chunks(self, text: str | None) -> list[tuple[int, str, str, bytes]]:
+        """What ``_chunk`` gives for each run of the text that has tokens."""
+        return [f for f in map(self.chunk, self.chunks.findall(text or "")) if f[0]]
 
 
 @lru_cache(2)
@@ -168,14 +167,16 @@ def encode_documents(documents: DataFrame, vocabulary_file: str, digests_only: b
     def run(batches):
         encoder = _encoder(vocabulary.value)
         for batch in batches:
-            found = [encoder.encode_and_decode(t.as_py()) for t in batch.column("text")]
-            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array([f[0] for f in found], pa.int64())}
+            found = [encoder.encoded_chunks(t.as_py()) for t in batch.column("text")]
+            joined = lambda k: [" ".join([f[k] for f in runs]) for runs in found]
+            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array([sum(f[0] for f in runs) for runs in found], pa.int64())}
             if digests_only:
                 for name, k in (("ids_sha256", 1), ("decoded_sha256", 2)):
-                    columns[name] = pa.array([hashlib.sha256(f[k].encode()).hexdigest() for f in found], pa.string())
+                    columns[name] = pa.array([hashlib.sha256(text.encode()).hexdigest() for text in joined(k)], pa.string())
             else:
-                columns["ids"] = pa.array([[int(i) for i in f[1].split()] for f in found], pa.list_(pa.int32()))
-                columns["decoded"] = pa.array([f[2] for f in found], pa.string())
+                ids = [np.frombuffer(b"".join([f[3] for f in runs]), np.int32) for runs in found]
+                columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
+                columns["decoded"] = pa.array(joined(2), pa.string())
             yield pa.record_batch(columns)
 
     last = "ids_sha256 string, decoded_sha256 string" if digests_only else "ids array<int>, decoded string"

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import sent_if_small, staged
 
 #: Documents that one task spreads the error over; large sources take several tasks.
 BLOCK_ROWS = 20_000
@@ -35,7 +35,7 @@ def word_count(text: str | Column) -> Column:
 def water_fill(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: float) -> list[float]:
     """Target of each source: its weighted share of ``total``, clamped at
     ``max_epochs`` times its size, with the excess shared again by weight."""
-    caps = [max_epochs * s for s in sizes]
+    caps = [float(max_epochs * s) for s in sizes]
     targets = [0.0] * len(caps)
     free, left = set(range(len(caps))), float(total)
     while free:
@@ -115,5 +115,5 @@ def mix_sources(
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """``documents`` with each row as often as ``mix`` takes it."""
     copies = mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("mix_copies")).where("mix_copies > 0")
-    rows = documents.join(copies, "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    rows = documents.join(sent_if_small(staged(copies, "copies")), "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
     return rows.select(*documents.columns)

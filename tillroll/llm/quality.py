@@ -33,7 +33,7 @@ SYMBOLS = b"#*$%&|<>"
 
 #: Transformed statistics and the least standard deviation of each: most texts
 #: have no symbols, repeated lines or repeated passages at all.
-FEATURES = {"f_length": 0.5, "f_word": 0.05, "f_symbols": 0.05, "f_lines": 0.08, "f_repeats": 0.08}
+FEATURES = {"f_length": 0.5, "f_word": 0.05, "f_symbols": 0.05, "f_lines": 0.12, "f_repeats": 0.15}
 #: Share of a group's documents that the estimates rest on.
 BULK = 0.75
 STEPS = 3

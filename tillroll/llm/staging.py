@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -30,3 +31,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few plain columns that may be sent whole to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join if it has at most ``rows`` rows.
+
+    Otherwise Spark plans the join, as a rule with a shuffle of both sides.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
