@@ -70,3 +70,23 @@ def test_ratio_of_zero_denominator_is_null(spark):
     df = spark.createDataFrame([(5, 0)], "n long, d long")
     assert df.select(ratio_half_up("n", "d", 2)).first()[0] is None
     assert not math.isnan(df.select(ratio_half_up("n", F.lit(2), 0)).first()[0])
+
+
+def test_ratios_with_negative_denominators(spark):
+    from tillroll.functions import ratio_half_even, ratio_half_up
+
+    pairs = [(5, -2, -3, -2), (-5, -2, 3, 2), (-5, 2, -3, -2), (7, -2, -4, -4)]
+    table = spark.createDataFrame(pairs, "n int, d int, up int, even int")
+    for r in table.withColumns({"a": ratio_half_up("n", "d", 0), "b": ratio_half_even("n", "d", 0)}).collect():
+        assert (int(r.a), int(r.b)) == (r.up, r.even)
+
+
+def test_customer_numbers_in_text(spark):
+    from tillroll.schemas import TRANSACTIONS_SCHEMA
+    from tillroll.sources.tables import conform_transactions
+
+    texts = {"17850": 17850.0, " 17850.0 ": 17850.0, "17850D": None, "17850f": None, "0x1p3": None, "NaN": None, "Infinity": None, "": None, "1e3": 1000.0}
+    at = TRANSACTIONS_SCHEMA.fieldNames().index("customer_id")
+    rows = [tuple(t if i == at else None for i in range(len(TRANSACTIONS_SCHEMA))) for t in texts]
+    found = conform_transactions(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA)).select("CustomerID").collect()
+    assert [r[0] for r in found] == list(texts.values())

@@ -120,22 +120,23 @@ def ratio_half_up(num: str | Column, den: str | Column, places: int, scale: int
     """
     n = _col(num).cast("decimal(38,6)") * F.lit(scale)
     d = _col(den).cast("decimal(38,6)")
-    a = F.abs(n) * _pow10(places) * 2 + d
-    q = F.when(d != 0, F.call_function("div", a, d * 2))
-    signed = F.when(n < 0, -q).otherwise(q)
+    a = F.abs(n) * _pow10(places) * 2 + F.abs(d)
+    q = F.when(d != 0, F.call_function("div", a, F.abs(d) * 2))
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return signed.cast("decimal(38,0)") / _pow10(places)
 
 
 def ratio_half_even(num: str | Column, den: str | Column, places: int) -> Column:
     """Exact ``num / den`` rounded to ``places`` with ties to even."""
     n = _col(num).cast("decimal(38,6)")
-    d = _col(den).cast("decimal(38,6)")
+    negative = (n < 0) != (_col(den) < 0)
+    d = F.abs(_col(den).cast("decimal(38,6)"))
     scaled = F.abs(n) * _pow10(places)
     q = F.when(d != 0, F.call_function("div", scaled, d))
     rem = scaled - q.cast("decimal(38,0)") * d
     up = (rem * 2 > d) | ((rem * 2 == d) & (q % 2 == 1))
     q2 = q + F.when(up, 1).otherwise(0)
-    signed = F.when(n < 0, -q2).otherwise(q2)
+    signed = F.when(negative, -q2).otherwise(q2)
     return signed.cast("decimal(38,0)") / _pow10(places)
 
 

@@ -232,13 +232,14 @@ def incremental_load(
     source: str = DEFAULT_SOURCE,
     loaded_at: dt.datetime | None = None,
     tag: str | None = None,
+    extra: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Append the lines of ``raw`` not yet loaded from ``feed``.
 
     Lines up to the feed's committed high-water mark are skipped, so a rerun
-    adds nothing twice. With a ``tag`` (one micro-batch of a stream), the
-    load is skipped when a load with that tag is committed instead, since
-    stream batches need not arrive in id order.
+    adds nothing twice. With a ``tag`` (a stream), all lines given are loaded,
+    since stream batches need not arrive in id order; the caller leaves out
+    those loaded before. ``extra`` tables are committed with the same load.
     Returns rows_before, rows_added and rows_after per table.
     """
     stored = store.read()
@@ -261,10 +262,10 @@ def incremental_load(
     before = {t: stored.table(t).count() for t in TABLE_ORDER}
     max_id = _max_row_id(low if mark is None else low.filter(F.col("row_id") > F.lit(mark)))
     report = store.write_load(
-        added.tables(), mode="append", feed=feed, max_row_id=max_id or mark, tag=tag
+        added.tables() | (extra or {}), mode="append", feed=feed, max_row_id=max_id or mark, tag=tag
     )
     spark = raw.sparkSession
-    rows = [(r.table_name, before[r.table_name], r.rows) for r in report.collect()]
+    rows = [(r.table_name, before[r.table_name], r.rows) for r in report.collect() if r.table_name in before]
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),

@@ -392,6 +392,16 @@ def executive_summary(spark, data_dir):
     return analytics.executive_summary(stored_warehouse(spark, data_dir))
 
 
+def customer_cohorts(spark, data_dir):
+    """Customers by month of first purchase and the share still buying in each later month."""
+    return analytics.customer_cohorts(stored_warehouse(spark, data_dir))
+
+
+def dashboard_cube(spark, data_dir):
+    """Orders, customers, units and revenue by month, country and segment, with every subtotal."""
+    return analytics.dashboard_cube(stored_warehouse(spark, data_dir))
+
+
 def approx_country_reach(spark, data_dir):
     """Sketch-based customer and order counts per country and year."""
     return analytics.approx_country_reach(stored_warehouse(spark, data_dir))

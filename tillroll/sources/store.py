@@ -30,6 +30,9 @@ from tillroll.schemas import TABLE_ORDER, WAREHOUSE_SCHEMAS, Warehouse
 
 LOAD_COLUMN = "load_id"
 COMMITS = "_loads"
+#: Source rows that streams have loaded, written and committed with each load.
+SOURCE_ROWS = "source_rows"
+SOURCE_ROWS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("row_id", T.LongType())])
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -80,7 +83,9 @@ class WarehouseStore:
         """Commit records in load order (one row per load, so small)."""
         try:
             df = self.spark.read.schema(COMMIT_SCHEMA).json(self._path(COMMITS))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         rows = df.select("load_id", "mode", "feed", "max_row_id", "tag").orderBy("load_id").collect()
         return [Commit(r.load_id, r.mode, r.feed, r.max_row_id, r.tag) for r in rows]
@@ -106,28 +111,31 @@ class WarehouseStore:
         ]
         return max(marks) if marks else None
 
-    def has_tag(self, tag: str) -> bool:
-        """True when an active committed load carries ``tag``."""
-        active = set(self.active_loads())
-        return any(c.tag == tag and c.load_id in active for c in self.commits())
-
     def read_table(self, name: str, loads: list[str] | None = None) -> DataFrame:
         loads = self.active_loads() if loads is None else loads
-        schema = WAREHOUSE_SCHEMAS.get(name)
+        schema = SOURCE_ROWS_SCHEMA if name == SOURCE_ROWS else WAREHOUSE_SCHEMAS.get(name)
         if not loads:
             if schema is None:
                 raise ValueError(f"table {name} has no committed rows and no known schema")
             return self.spark.createDataFrame([], schema)
-        try:
-            df = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())]))
+        # A committed table whose folder is gone raises here: its rows are lost, not absent.
+        df = reader.parquet(self._path(name))
         df = df.filter(F.col(LOAD_COLUMN).isin(loads))
         cols = [f.name for f in schema.fields] if schema is not None else [
             c for c in df.columns if c != LOAD_COLUMN
         ]
         return df.select(*cols)
 
+    def loaded_rows(self, feed: str) -> DataFrame:
+        """row_id of every source row that a stream of ``feed`` has committed."""
+        streamed = [c.load_id for c in self.commits() if c.tag and c.feed == feed]
+        active = set(self.active_loads())
+        rows = self.read_table(SOURCE_ROWS, [load for load in streamed if load in active])
+        return rows.filter(F.col("feed") == feed).select("row_id")
+
     def read(self) -> Warehouse:
         loads = self.active_loads()
         return Warehouse(**{name: self.read_table(name, loads) for name in TABLE_ORDER})

@@ -24,6 +24,11 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
+#: A decimal number as a person or a database writes it; Spark's cast also
+#: takes hexadecimal floats, type suffixes, NaN and Infinity.
+PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines with the spreadsheet's mixed-case headers."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)
@@ -51,7 +56,7 @@ def conform_transactions(tx: DataFrame) -> DataFrame:
         F.col("quantity").cast("long").alias("Quantity"),
         F.col("invoice_date").cast("timestamp_ntz").alias("InvoiceDate"),
         F.col("unit_price").cast("double").alias("UnitPrice"),
-        F.when(customer != "", customer.try_cast("double")).alias("CustomerID"),
+        F.when(customer.rlike(PLAIN_NUMBER), customer.try_cast("double")).alias("CustomerID"),
         F.col("country").alias("Country"),
     )
 
