@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 #: Words with more symbols are merged with a heap.
 SCAN_LIMIT = 128
 #: Distinct chunks of text whose encoding a task remembers.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 100_000
+#: Texts encoded before their rows are passed on.
+_ROWS = 200
 _NO_RANK = 1 << 60
 
 
@@ -166,7 +168,8 @@ def encode_documents(documents: DataFrame, vocabulary_file: str, digests_only: b
 
     def run(batches):
         encoder = _encoder(vocabulary.value)
-        for batch in batches:
+        slices = (batch.slice(at, _ROWS) for batch in batches for at in range(0, batch.num_rows, _ROWS))
+        for batch in slices:
             found = [encoder.encoded_chunks(t.as_py()) for t in batch.column("text")]
             joined = lambda k: [" ".join([f[k] for f in runs]) for runs in found]
             columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array([sum(f[0] for f in runs) for runs in found], pa.int64())}
