@@ -17,7 +17,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import os
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -29,9 +31,12 @@ from pyspark.sql import functions as F
 #: Words with more symbols are merged with a heap.
 SCAN_LIMIT = 128
 #: Distinct chunks of text whose encoding a task remembers.
-CACHE_SIZE = 100_000
+CACHE_SIZE = 200_000
 #: Texts encoded before their rows are passed on.
 _ROWS = 200
+#: A pair of parts is one number, and so are its merge rank and the token it becomes.
+_ID_BITS = 24
+_ID = (1 << _ID_BITS) - 1
 _NO_RANK = 1 << 60
 
 
@@ -61,11 +66,12 @@ class WordEncoder:
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+            self.merges[ids[left] << _ID_BITS | ids[right]] = rank << _ID_BITS | ids[left + right]
         split = next(p for p in vocabulary["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.chunks = regex.compile(r"\P{White_Space}+")
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self.special_start = os.path.commonprefix([*self.special])
         self.word = lru_cache(CACHE_SIZE)(self._word)
         self.chunk = lru_cache(CACHE_SIZE)(self._chunk)
 
@@ -75,19 +81,19 @@ class WordEncoder:
         return tuple(self.merge_by_scan(parts) if len(parts) <= SCAN_LIMIT else self.merge_by_heap(parts))
 
     def merge_by_scan(self, parts: list[int]) -> list[int]:
-        merges, none = self.merges, (_NO_RANK, -1)
-        ranks = [merges.get(pair, none)[0] for pair in zip(parts, parts[1:])]
+        look_up = self.merges.get
+        ranks = [look_up(a << _ID_BITS | b, _NO_RANK) for a, b in zip(parts, parts[1:])]
         while ranks:
             least = min(ranks)
             if least == _NO_RANK:
                 break
             at = ranks.index(least)
-            parts[at] = merges[parts[at], parts[at + 1]][1]
+            parts[at] = joined = least & _ID
             del parts[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = merges.get((parts[at - 1], parts[at]), none)[0]
+                ranks[at - 1] = look_up(parts[at - 1] << _ID_BITS | joined, _NO_RANK)
             if at < len(ranks):
-                ranks[at] = merges.get((parts[at], parts[at + 1]), none)[0]
+                ranks[at] = look_up(joined << _ID_BITS | parts[at + 1], _NO_RANK)
         return parts
 
     def merge_by_heap(self, parts: list[int]) -> list[int]:
@@ -97,17 +103,17 @@ class WordEncoder:
 
         def offer(left: int) -> None:
             right = after[left]
-            if right < size and (found := self.merges.get((parts[left], parts[right]))):
-                heapq.heappush(queue, (found[0], left, parts[left], parts[right], found[1]))
+            if right < size and (found := self.merges.get(parts[left] << _ID_BITS | parts[right])) is not None:
+                heapq.heappush(queue, (found, left, parts[left], parts[right]))
 
         for i in range(size - 1):
             offer(i)
         while queue:
-            _, left, first, second, joined = heapq.heappop(queue)
+            found, left, first, second = heapq.heappop(queue)
             right = after[left]
             if right >= size or parts[left] != first or parts[right] != second:
                 continue
-            parts[left], parts[right] = joined, -1
+            parts[left], parts[right] = found & _ID, -1
             after[left] = after[right]
             if after[left] < size:
                 before[after[left]] = left
@@ -117,10 +123,17 @@ class WordEncoder:
         return [p for p in parts if p >= 0]
 
     def _normal(self, text: str) -> str:
+        if text.isascii():
+            return text.lower()
         # Each character is lower-cased by itself, so a capital sigma never takes its final form.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def _ids(self, chunk: str) -> list[int]:
+        if self.special_start not in chunk:
+            normal = self._normal(chunk)
+            # The pattern keeps a run of letters in one piece.
+            pieces = [normal] if normal.isalpha() else self.pieces.findall(normal)
+            return [i for piece in pieces for i in self.word(piece)]
         found, start = [], 0
         for match in [*self.specials.finditer(chunk), None]:
             plain = chunk[start : match.start() if match else None]
@@ -134,7 +147,7 @@ class WordEncoder:
     def _chunk(self, chunk: str) -> tuple[int, str, str, bytes]:
         """Token count, ids in decimal, token texts and packed ids of a run without white space."""
         ids = self._ids(chunk)
-        return len(ids), " ".join(map(str, ids)), " ".join(self.token[i] for i in ids), np.array(ids, np.int32).tobytes()
+        return len(ids), " ".join(map(str, ids)), " ".join(self.token[i] for i in ids), array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> list[int]:
         return [i for chunk in self.chunks.findall(text or "") for i in self._ids(chunk)]
