@@ -134,7 +134,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         free = reduce(lambda df, taken: df.join(taken, ["kind", "surrogate"], "left_anti"), [real, *(a.select("kind", "surrogate") for a in assigned)], drawn)
         first = free.groupBy("kind", "surrogate").agg(F.min("canonical").alias("canonical"))
         assigned.append(staged(first.select("kind", "canonical", "surrogate"), "surrogates"))
-        pending = staged(pending.join(assigned[-1], ["kind", "canonical"], "left_anti"), "clashes")
+        pending = pending.join(assigned[-1], ["kind", "canonical"], "left_anti")
         attempt += 1
     return reduce(DataFrame.union, assigned)
 
@@ -175,7 +175,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     lists = staged(touched.select(F.col("_pii_found").alias("mentions")).distinct(), "mentions")
     mentions = lists.select(F.explode("mentions").alias("raw")).distinct().withColumn("kind", _kind(F.col("raw")))
     parts = mentions.select("raw", F.col("kind").alias("type"), F.posexplode(_parts(F.col("raw"), F.col("kind"))).alias("place", "part"))
-    parts = staged(parts.select("raw", "type", "place", "part.kind", "part.canonical"), "parts")
+    parts = parts.select("raw", "type", "place", "part.kind", "part.canonical")
     surrogates = assign_surrogates(parts.select("kind", "canonical").distinct(), key)
     joined = parts.join(surrogates, ["kind", "canonical"]).groupBy("raw", "type")
     ordered = joined.agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("drawn"))
