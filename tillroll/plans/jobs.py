@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import analytics, cleaning, kpis, modelling, profiling, validation
+from tillroll.operators import analytics, cleaning, kpis, modelling, orders, profiling, validation
 from tillroll.operators.cleaning import clean_lines as _clean
 from tillroll.plans import etl
 from tillroll.plans.notebook import analysis_results
@@ -402,6 +402,16 @@ def dashboard_cube(spark, data_dir):
     return analytics.dashboard_cube(stored_warehouse(spark, data_dir))
 
 
+def bought_together(spark, data_dir):
+    """Real products found in the same orders, with confidence and lift, for bundles."""
+    return orders.bought_together(stored_warehouse(spark, data_dir))
+
+
+def return_origins(spark, data_dir):
+    """Each returned line with the sale it most likely reverses and the days between."""
+    return orders.return_origins(clean(spark, data_dir))
+
+
 def approx_country_reach(spark, data_dir):
     """Sketch-based customer and order counts per country and year."""
     return analytics.approx_country_reach(stored_warehouse(spark, data_dir))
