@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.conftest import data_dir
 from tillroll.plans import jobs
-from tillroll.schemas import TABLE_ORDER, WAREHOUSE_SCHEMAS
+from tillroll.schemas import TABLE_ORDER, WAREHOUSE_SCHEMAS, Warehouse
 from tillroll.sources.sql import create_warehouse, list_tables, register_views, run_statement
 
 
@@ -57,5 +57,7 @@ def test_load_into_catalog_refuses_a_repeat(spark, tmp_path):
     with pytest.raises(etl.LoadRefused):
         etl.load_catalog(wh, "retail_loaded")
     assert {t: spark.table(f"retail_loaded.{t}").count() for t in TABLE_ORDER} == counts
+    nothing = Warehouse(**{t: wh.table(t).where("false") for t in TABLE_ORDER})
+    assert {r.rows for r in etl.load_catalog(nothing, "retail_loaded").collect()} == {0}
     again = {r.table_name: r.rows for r in etl.load_catalog(wh, "retail_loaded", mode="overwrite").collect()}
     assert again == counts

@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -401,9 +401,10 @@ def load_catalog(wh: Warehouse, database: str, mode: str = "append") -> DataFram
         _refuse_collisions(key_collisions(wh, held), "append repeats stored keys")
     rows = []
     for table in TABLE_ORDER:
-        df = wh.table(table)
-        df.select(*spark.table(f"{database}.{table}").columns).write.insertInto(
+        inserted = Observation()
+        df = wh.table(table).select(*spark.table(f"{database}.{table}").columns)
+        df.observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(
             f"{database}.{table}", overwrite=(mode == "overwrite")
         )
-        rows.append((table, spark.table(f"{database}.{table}").count()))
+        rows.append((table, inserted.get["rows"]))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
