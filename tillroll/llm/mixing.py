@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.staging import sent_if_small, staged
 
 #: Documents that one task spreads the error over; large sources take several tasks.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 1_000
 
 
 def word_count(text: str | Column) -> Column:
