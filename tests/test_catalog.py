@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from tests.conftest import data_dir
+from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.kpis import KPI_VIEWS
 from tillroll.plans import jobs
+from tillroll.plans.notebook import analysis_amounts, report_sections
 from tillroll.schemas import TABLE_ORDER, WAREHOUSE_SCHEMAS, Warehouse
 from tillroll.sources.sql import create_warehouse, list_tables, register_views, run_statement
 
@@ -61,3 +64,33 @@ def test_load_into_catalog_refuses_a_repeat(spark, tmp_path):
     assert {r.rows for r in etl.load_catalog(nothing, "retail_loaded").collect()} == {0}
     again = {r.table_name: r.rows for r in etl.load_catalog(wh, "retail_loaded", mode="overwrite").collect()}
     assert again == counts
+
+
+def test_published_warehouse_serves_other_sessions(spark):
+    folder = data_dir("sf0.001")
+    wh = jobs.stored_warehouse(spark, folder)
+    expected = {t: ("table", wh.table(t).count()) for t in TABLE_ORDER} | {v: ("view", view(wh).count()) for v, view in KPI_VIEWS.items()}
+    for _ in range(2):
+        found = jobs.warehouse_catalog(spark, folder, "retail_published").collect()
+        assert {r.object_name: (r.object_type, r.row_count) for r in found} == expected
+    other = spark.newSession()
+    for name, view in KPI_VIEWS.items():
+        stored = other.table(f"retail_published.{name}")
+        assert stored.columns == view(wh).columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, view(wh).collect()))
+
+
+def test_report_from_stored_tables_equals_the_analyses(spark):
+    folder = data_dir("sf0.001")
+    report = jobs.stored_warehouse_report(spark, folder).collect()
+    assert sorted(map(str, report)) == sorted(map(str, analysis_amounts(jobs.stored_warehouse(spark, folder)).collect()))
+    assert len({r.analysis for r in report}) == 7
+
+
+def test_notebook_and_transaction_load(spark):
+    folder = data_dir("sf0.001")
+    sections = report_sections(jobs.stored_warehouse(spark, folder))
+    counts = {r.analysis: r["count"] for r in jobs.analysis_notebook(spark, folder).groupBy("analysis").count().collect()}
+    assert counts == {name: n for name, df in sections.items() if (n := df.count())}
+    loaded = {r.table_name: r.rows for r in jobs.oltp_warehouse_etl(spark, folder).collect()}
+    assert loaded["fact_sales"] == clean_lines(jobs.transaction_lines(spark, folder)).count()

@@ -14,7 +14,8 @@ from tillroll.operators import modelling, validation
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import etl, jobs
 from tillroll.schemas import TABLE_ORDER
-from tillroll.sources.jdbc import ExportRefused, export_jdbc
+from tillroll.plans.notebook import analysis_amounts
+from tillroll.sources.jdbc import ExportRefused, export_jdbc, read_warehouse_jdbc
 from tillroll.sources.store import WarehouseStore
 
 SMALL = data_dir("sf0.001")
@@ -115,6 +116,8 @@ def test_jdbc_export_round_trip_and_refusal(spark):
     assert counts == {t: wh.table(t).count() for t in TABLE_ORDER}
     back = spark.read.jdbc(url, "dim_product", properties=props)
     assert _rows(back.select(*wh.dim_product.columns)) == _rows(wh.dim_product)
+    held = read_warehouse_jdbc(spark, url, props, partitions=3)
+    assert _rows(analysis_amounts(held)) == _rows(analysis_amounts(wh))
     with pytest.raises(ExportRefused):
         export_jdbc(wh, url, props)
 

@@ -47,6 +47,25 @@ def test_nulls_keep_rows_and_become_values(spark):
     assert findings[("fact_sales", "total_revenue", "not_null")] == 2
 
 
+def test_money_beyond_its_range_is_not_missing(spark):
+    rows = [
+        (1, "1", "10", "A", 1, T(2024, 1, 1), 200_000_000.0, 5.0, "UK"),
+        (2, "2", "10", "A", 1, T(2024, 1, 1), None, 5.0, "UK"),
+        (3, "3", "11", "B", 1_000_000, T(2024, 1, 1), 20_000.0, 5.0, "UK"),
+        (4, "4", "11", "B", 1, T(2024, 1, 1), 99_999_999.99, 5.0, "UK"),
+    ]
+    lines = clean_lines(spark.createDataFrame(rows, RAW_SCHEMA))
+    found = validation.check_columns(modelling.build_warehouse(lines), lines).collect()
+    findings = {(r.column_name, r.rule): r.violations for r in found if r.violations}
+    assert findings == {
+        ("unit_price_ref", "decimal_range"): 1,
+        ("unit_price", "decimal_range"): 1,
+        ("unit_price", "not_null"): 1,
+        ("total_revenue", "decimal_range"): 1,
+        ("total_revenue", "not_null"): 1,
+    }
+
+
 def test_text_length_rule(spark):
     rows = [(1, "1", "X" * 21, "A", 1, T(2024, 1, 1), 1.0, 5.0, "UK")]
     wh = modelling.build_warehouse(clean_lines(spark.createDataFrame(rows, RAW_SCHEMA)))

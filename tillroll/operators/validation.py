@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import null_if_nan, stored_price
 from tillroll.schemas import (
     DECIMAL_RANGES,
     FOREIGN_KEYS,
@@ -48,8 +49,36 @@ def _rules(table: str, schema: T.StructType) -> list[tuple[str, str, Column]]:
     return rules
 
 
-def check_columns(wh: Warehouse) -> DataFrame:
-    """Violations per table, column and rule (0 when none), one pass per table."""
+def _oversized_money(lines: DataFrame) -> DataFrame:
+    """Per money column, how many warehouse rows built from clean ``lines`` exceed its range."""
+
+    def unfit(value: Column, stored: Column) -> Column:
+        return F.count_if(value.isNotNull() & stored.isNull())
+
+    price = null_if_nan("unitprice")
+    revenue = null_if_nan(F.col("quantity").cast("double") * F.col("unitprice"))
+    products = lines.groupBy("stockcode").agg(
+        F.max(price).alias("top_price"),
+        unfit(price, stored_price("unitprice")).alias("prices"),
+        unfit(revenue, F.col("total_revenue")).alias("revenues"),
+    )
+    counts = products.agg(
+        unfit(F.col("top_price"), stored_price("top_price")).alias("references"),
+        F.sum("prices").alias("prices"),
+        F.sum("revenues").alias("revenues"),
+    )
+    columns = [("dim_product", "unit_price_ref", "references"), ("fact_sales", "unit_price", "prices"), ("fact_sales", "total_revenue", "revenues")]
+    rows = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(n).alias("oversized")) for t, c, n in columns]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def check_columns(wh: Warehouse, lines: DataFrame | None = None) -> DataFrame:
+    """Violations per table, column and rule (0 when none), one pass per table.
+
+    Money beyond a column's declared range is NULL in the built tables. Given
+    the clean ``lines`` that they were built from, such values count as out of
+    range instead of missing.
+    """
     frames = []
     for table in TABLE_ORDER:
         df = wh.table(table)
@@ -65,7 +94,14 @@ def check_columns(wh: Warehouse) -> DataFrame:
             for i, (col, rule, _) in enumerate(rules)
         ]
         frames.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    return _union_all(frames)
+    findings = _union_all(frames)
+    if lines is None:
+        return findings
+    oversized = F.coalesce("oversized", F.lit(0))
+    moved = F.when(F.col("rule") == "decimal_range", oversized).when(F.col("rule") == "not_null", -oversized).otherwise(0)
+    return findings.join(F.broadcast(_oversized_money(lines)), ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "rule", (F.col("violations") + moved).alias("violations")
+    )
 
 
 def check_unique_keys(wh: Warehouse) -> DataFrame:

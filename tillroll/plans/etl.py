@@ -112,12 +112,17 @@ def load_warehouse(
     mode: str = "append",
     feed: str | None = None,
     max_row_id: int | None = None,
+    lines: DataFrame | None = None,
 ) -> LoadResult:
-    """Validate, then write the five tables as one committed load."""
+    """Validate, then write the five tables as one committed load.
+
+    With the clean ``lines`` behind the tables, the findings also tell money
+    that exceeds its column's range from missing money.
+    """
     validate_keys(wh)
     if mode == "append":
         _refuse_collisions(guard_append(wh, store), "append repeats stored keys")
-    findings = check_columns(wh)
+    findings = check_columns(wh, lines)
     report = store.write_load(wh.tables(), mode=mode, feed=feed, max_row_id=max_row_id)
     return LoadResult(report, findings)
 
@@ -134,7 +139,7 @@ def warehouse_etl(
     lines = clean_lines(raw)
     wh = build_warehouse(lines, source, loaded_at or dt.datetime.now(dt.timezone.utc))
     mark = _max_row_id(raw.select(F.col("row_id")))
-    return load_warehouse(wh, store, mode=mode, feed=feed, max_row_id=mark)
+    return load_warehouse(wh, store, mode=mode, feed=feed, max_row_id=mark, lines=lines)
 
 
 # --- Incremental loads ----------------------------------------------------------

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from tillroll.operators import analytics, cleaning, kpis, modelling, orders, profiling, validation
 from tillroll.operators.cleaning import clean_lines as _clean
 from tillroll.plans import etl
-from tillroll.plans.notebook import analysis_results
-from tillroll.schemas import Warehouse
+from tillroll.plans.notebook import analysis_amounts, analysis_results
+from tillroll.schemas import TABLE_ORDER, Warehouse
 from tillroll.sources import tables
-from tillroll.sources.sql import run_statement
+from tillroll.sources.jdbc import read_warehouse_jdbc
+from tillroll.sources.sql import create_kpi_views, create_warehouse, read_warehouse, run_statement
 from tillroll.sources.store import WarehouseStore
 
 _STORES: dict[tuple[str, str], WarehouseStore] = {}
@@ -243,12 +244,41 @@ def export_jdbc(spark, data_dir):
     return export(stored_warehouse(spark, data_dir), url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
+def publish_warehouse(spark, data_dir, database):
+    """Write the warehouse to tables of a catalog database, with the KPI views over them."""
+    create_warehouse(spark, database, scratch_root(spark, database))
+    etl.load_catalog(stored_warehouse(spark, data_dir), database, mode="overwrite")
+    create_kpi_views(spark, database)
+
+
+def warehouse_catalog(spark, data_dir, database="retail"):
+    """Publish the warehouse in the catalog; rows that another session finds in each table and view."""
+    publish_warehouse(spark, data_dir, database)
+    other = spark.newSession()
+    kinds = dict.fromkeys(TABLE_ORDER, "table") | dict.fromkeys(kpis.KPI_VIEWS, "view")
+    rows = [(name, kind, other.table(f"{database}.{name}").count()) for name, kind in kinds.items()]
+    return spark.createDataFrame(rows, "object_name string, object_type string, row_count bigint")
+
+
+def stored_warehouse_report(spark, data_dir, url=None, properties=None):
+    """Main figures of each analysis, read from a stored warehouse only.
+
+    The warehouse is read from the database at the JDBC ``url``, which must
+    hold it already; by default it is published in the catalog and read there.
+    """
+    if url:
+        return analysis_amounts(read_warehouse_jdbc(spark, url, properties))
+    publish_warehouse(spark, data_dir, "retail_report")
+    return analysis_amounts(read_warehouse(spark, "retail_report"))
+
+
 # --- Validation ------------------------------------------------------------------------
 
 
 def check_columns(spark, data_dir):
     """Not-null, length and decimal-range violations of the built warehouse."""
-    return validation.check_columns(built_warehouse(spark, data_dir))
+    lines = clean(spark, data_dir)
+    return validation.check_columns(modelling.build_warehouse(lines), lines)
 
 
 def check_unique_keys(spark, data_dir):

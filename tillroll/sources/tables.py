@@ -85,6 +85,23 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_transactions(tx)
 
 
+def read_in_ranges(
+    spark: SparkSession, url: str, table: str, key: str, properties: dict | None = None, partitions: int = 8
+) -> DataFrame:
+    """A database table, read by parallel range queries on a whole-number key.
+
+    The bounds come from one MIN/MAX aggregate pushed down to the database
+    (quoted by Spark's dialect for that database), so no partition is left
+    empty by guessed bounds. Column names are lower-cased.
+    """
+    properties = dict(properties or {})
+    whole = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
+    lo, hi = whole.agg(F.min(key), F.max(key)).first()
+    ranges = {} if lo is None else {"column": key, "lowerBound": int(lo), "upperBound": int(hi) + 1, "numPartitions": max(1, partitions)}
+    rows = spark.read.jdbc(url, table, properties=properties, **ranges)
+    return rows.toDF(*[c.lower() for c in rows.columns])
+
+
 def read_transactions_jdbc(
     spark: SparkSession,
     url: str,
@@ -94,27 +111,9 @@ def read_transactions_jdbc(
 ) -> DataFrame:
     """Read the transactional table over JDBC and conform it to raw lines.
 
-    The read is split into ``partitions`` parallel range queries on ``id``;
-    the bounds come from one MIN/MAX aggregate pushed down to the database
-    (quoted by Spark's dialect for that database), so no partition is left
-    empty by guessed bounds.
+    The read is split into ``partitions`` parallel range queries on ``id``.
     """
-    properties = dict(properties or {})
-    whole = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
-    lo, hi = whole.agg(F.min("id"), F.max("id")).first()
-    if lo is None:
-        tx = spark.read.jdbc(url, table, properties=properties)
-    else:
-        tx = spark.read.jdbc(
-            url,
-            table,
-            column="id",
-            lowerBound=int(lo),
-            upperBound=int(hi) + 1,
-            numPartitions=max(1, partitions),
-            properties=properties,
-        )
-    return conform_transactions(tx.toDF(*[c.lower() for c in tx.columns]))
+    return conform_transactions(read_in_ranges(spark, url, table, "id", properties, partitions))
 
 
 def read_stored_customers(spark: SparkSession, path: str) -> DataFrame:
