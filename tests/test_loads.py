@@ -3,6 +3,7 @@ loads that keep stored rows and keys, dimension merges and JDBC export."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from tests.conftest import data_dir
 from tillroll.operators import modelling, validation
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import etl, jobs
-from tillroll.schemas import TABLE_ORDER
+from tillroll.schemas import RAW_SCHEMA, TABLE_ORDER
 from tillroll.plans.notebook import analysis_amounts
 from tillroll.sources.jdbc import ExportRefused, export_jdbc, read_warehouse_jdbc
 from tillroll.sources.store import WarehouseStore
@@ -133,3 +134,24 @@ def test_transactions_read_over_jdbc_match_the_table(spark):
     got = read_transactions_jdbc(spark, url, "transactions", props, partitions=4)
     assert got.rdd.getNumPartitions() == 4
     assert _rows(got) == _rows(read_transactions(spark, path))
+
+
+def test_a_month_is_replaced_and_the_others_stay(spark):
+    # Lines made up for the test.
+    line = lambda i, month, price, code="10": (i, str(i), code, "A", 1, dt.datetime(2024, month, 5), price, 7.0, "UK")
+    raw = lambda *rows: spark.createDataFrame(rows, RAW_SCHEMA)
+    store = WarehouseStore(spark, jobs.scratch_root(spark, "month"))
+    etl.warehouse_etl(raw(line(1, 1, 1.0), line(2, 2, 2.0), line(3, 2, 2.0), line(4, 3, 4.0)), store)
+    facts = lambda: {r.sale_id: (r.date_key, r.total_revenue) for r in store.read().fact_sales.collect()}
+    old = facts()
+    report = lambda rows: {r.month.month: (r.rows_before, r.rows_after, r.revenue_before, r.revenue_after) for r in rows.collect()}
+    corrected = raw(line(2, 2, 2.5, "new"))
+    assert report(etl.replace_month(corrected, store, dt.date(2024, 2, 9))) == {1: (1, 1, 1, 1), 2: (2, 1, 4, 2.5), 3: (1, 1, 4, 4)}
+    assert report(etl.replace_month(corrected, store, dt.date(2024, 2, 1)))[2] == (1, 1, 2.5, 2.5)
+    new = facts()
+    assert {i: f for i, f in new.items() if f[0] // 100 != 202402} == {i: f for i, f in old.items() if f[0] // 100 != 202402}
+    assert len(new) == 3
+    with pytest.raises(ValueError):
+        etl.replace_month(corrected, store, dt.date(2024, 3, 1))
+    assert report(etl.replace_month(raw(), store, dt.date(2024, 2, 1)))[2] == (1, 0, 2.5, 0)
+    assert facts() == {i: f for i, f in old.items() if f[0] // 100 != 202402}

@@ -230,6 +230,24 @@ def incremental_rows(
     )
 
 
+def _checked_rows(stored: Warehouse, lines: DataFrame, source: str, loaded_at: dt.datetime | None) -> Warehouse:
+    """The rows that ``lines`` add to ``stored``, refused if a key would be missing or repeated.
+
+    Stored rows were validated when they were loaded, so checking the new
+    rows among themselves, their fact keys against the merged dimensions,
+    and their keys against the stored ones proves the merged tables valid;
+    the cost follows the new rows, not everything ever loaded.
+    """
+    added = incremental_rows(stored, lines, source, loaded_at)
+    merged_dims = {
+        t: stored.table(t).unionByName(added.table(t))
+        for t in ("dim_date", "dim_geography", "dim_product", "dim_customer")
+    }
+    validate_keys(added, Warehouse(**merged_dims, fact_sales=added.fact_sales))
+    _refuse_collisions(key_collisions(added, stored), "incremental rows repeat stored keys")
+    return added
+
+
 def incremental_load(
     raw: DataFrame,
     store: WarehouseStore,
@@ -253,17 +271,7 @@ def incremental_load(
     if mark is not None:
         raw = raw.filter(F.col("row_id") > F.lit(mark))
     lines = clean_lines(raw)
-    added = incremental_rows(stored, lines, source, loaded_at)
-    # Stored rows were validated when they were loaded, so checking the new
-    # rows among themselves, their fact keys against the merged dimensions,
-    # and their keys against the stored ones proves the merged tables valid;
-    # the cost follows the new rows, not everything ever loaded.
-    merged_dims = {
-        t: stored.table(t).unionByName(added.table(t))
-        for t in ("dim_date", "dim_geography", "dim_product", "dim_customer")
-    }
-    validate_keys(added, Warehouse(**merged_dims, fact_sales=added.fact_sales))
-    _refuse_collisions(key_collisions(added, stored), "incremental rows repeat stored keys")
+    added = _checked_rows(stored, lines, source, loaded_at)
     before = {t: stored.table(t).count() for t in TABLE_ORDER}
     max_id = _max_row_id(low if mark is None else low.filter(F.col("row_id") > F.lit(mark)))
     report = store.write_load(
@@ -283,6 +291,43 @@ def incremental_load(
     )
 
 
+def _sales_by_month(wh: Warehouse, suffix: str) -> DataFrame:
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    return wh.fact_sales.groupBy(F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias(f"rows_{suffix}"), F.sum("total_revenue").cast("decimal(22,2)").alias(f"revenue_{suffix}")
+    )
+
+
+def replace_month(
+    raw: DataFrame,
+    store: WarehouseStore,
+    month: dt.date,
+    source: str = DEFAULT_SOURCE,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Replace the stored sales of one calendar month by those of ``raw``, its corrected export.
+
+    Only the new rows are written. One commit shows them and hides the old
+    ones, so a stop leaves the old or the new month. Other months and all
+    stored dimension rows stay as they are; members new to the dimensions are
+    added. An export with clean lines of another month is refused. Returns
+    rows and revenue per calendar month, before and after.
+    """
+    first = month.replace(day=1)
+    last = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    lines = clean_lines(raw)
+    day = F.to_date("invoicedate")
+    if not lines.filter(day.isNull() | ~day.between(first, last)).isEmpty():
+        raise ValueError(f"the export holds lines outside {first:%Y-%m}")
+    stored = store.read()
+    added = _checked_rows(stored, lines, source, loaded_at)
+    days = (int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}"))
+    store.write_load(added.tables(), mode="append", replaced_days=days)
+    before, after = _sales_by_month(stored, "before"), _sales_by_month(store.read(), "after")
+    columns = ["rows_before", "rows_after", "revenue_before", "revenue_after"]
+    return before.join(after, "month", "full").select("month", *columns).fillna(0, columns)
+
+
 # --- Merging into stored dimensions ------------------------------------------------
 
 

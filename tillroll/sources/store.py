@@ -9,7 +9,8 @@ A load writes every table under a fresh ``load_id`` and writes its commit
 record last. Readers only see committed loads: those from the latest
 ``overwrite`` load onward. A load that stops halfway leaves no commit record
 and is invisible, so a rerun sees either the previous state or one
-complete new warehouse, never a partial or doubled one. Selecting loads is
+complete new warehouse, never a partial or doubled one. A load can replace a
+span of days: its commit hides the earlier loads' sales of those days. Selecting loads is
 a filter on the partition column, so Spark prunes the other folders.
 """
 
@@ -42,6 +43,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("max_row_id", T.LongType()),
         T.StructField("tag", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("replaced_from", T.IntegerType()),
+        T.StructField("replaced_to", T.IntegerType()),
     ]
 )
 
@@ -66,6 +69,8 @@ class Commit:
     feed: str | None
     max_row_id: int | None
     tag: str | None = None
+    replaced_from: int | None = None
+    replaced_to: int | None = None
 
 
 class WarehouseStore:
@@ -87,8 +92,7 @@ class WarehouseStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        rows = df.select("load_id", "mode", "feed", "max_row_id", "tag").orderBy("load_id").collect()
-        return [Commit(r.load_id, r.mode, r.feed, r.max_row_id, r.tag) for r in rows]
+        return [Commit(*r) for r in df.drop("committed_at").orderBy("load_id").collect()]
 
     def active_loads(self) -> list[str]:
         loads = self.commits()
@@ -124,6 +128,11 @@ class WarehouseStore:
         # A committed table whose folder is gone raises here: its rows are lost, not absent.
         df = reader.parquet(self._path(name))
         df = df.filter(F.col(LOAD_COLUMN).isin(loads))
+        if name == "fact_sales":
+            for c in self.commits():
+                if c.load_id in loads and c.replaced_from is not None:
+                    replaced = F.col("date_key").between(c.replaced_from, c.replaced_to)
+                    df = df.filter((F.col(LOAD_COLUMN) >= c.load_id) | F.col("date_key").isNull() | ~replaced)
         cols = [f.name for f in schema.fields] if schema is not None else [
             c for c in df.columns if c != LOAD_COLUMN
         ]
@@ -147,9 +156,12 @@ class WarehouseStore:
         feed: str | None = None,
         max_row_id: int | None = None,
         tag: str | None = None,
+        replaced_days: tuple[int, int] | None = None,
     ) -> DataFrame:
         """Write one load, tables in the given order, then commit it.
 
+        With ``replaced_days``, a first and last date key, the load takes the
+        place of all sales that earlier loads hold for those days.
         Returns one row per table with rows written and seconds taken.
         """
         if mode not in ("append", "overwrite"):
@@ -171,7 +183,7 @@ class WarehouseStore:
             seconds = time.perf_counter() - start
             report.append((name, int(seen.get["rows"]), float(seconds)))
         record = self.spark.createDataFrame(
-            [(load_id, mode, feed, max_row_id, tag, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(load_id, mode, feed, max_row_id, tag, dt.datetime.now(dt.timezone.utc), *(replaced_days or (None, None)))], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self._path(COMMITS))
         return self.spark.createDataFrame(report, REPORT_SCHEMA)
