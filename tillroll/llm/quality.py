@@ -32,7 +32,8 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
 #: Transformed statistics and the least standard deviation of each: most texts
-#: have no symbols, repeated lines or repeated passages at all.
+#: have no symbols, repeated lines or repeated passages at all. Symbols or
+#: repeated lines alone can pass the cutoff.
 FEATURES = {"f_length": 0.5, "f_word": 0.05, "f_symbols": 0.05, "f_lines": 0.12, "f_repeats": 0.15}
 #: Share of a group's documents that the estimates rest on.
 BULK = 0.75
@@ -40,7 +41,7 @@ STEPS = 3
 #: Groups with fewer usable documents are pooled by language; a pool that is still smaller rejects nothing.
 MIN_GROUP = 50
 #: Texts beyond this many standard deviations of a normal variable, as a tail probability, are outliers.
-CUTOFF_DEVIATIONS = 7.0
+CUTOFF_DEVIATIONS = 5.0
 
 
 def _repeated_words(words: list[bytes]) -> int:
