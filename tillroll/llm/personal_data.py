@@ -2,7 +2,8 @@
 
 E-mail addresses, phone, card and account numbers, IP addresses, access tokens
 and titled names are found in each text and replaced by invented ones of the
-same type and format. A surrogate depends on a secret key and on the entity's
+same type and format. The words of a titled name are also replaced where the
+same text has them without the title. A surrogate depends on a secret key and on the entity's
 canonical form only, so every mention of an entity, however it is spaced or
 capitalised, gets the same surrogate in all texts. Names keep their title, and
 their parts are replaced by names of the same gender and script.
@@ -30,14 +31,31 @@ TITLES = {
 }
 STOPPED_TITLES = {"Sr": "m", "Sra": "f", "Mme": "f", "Dr": "n", "Prof": "n"}
 
-_TITLE = r"(?:(?:" + "|".join(TITLES) + r")\.?|(?:" + "|".join(STOPPED_TITLES) + r")\.)"
+_ONE_TITLE = r"(?:(?:" + "|".join(TITLES) + r")\.?|(?:" + "|".join(STOPPED_TITLES) + r")\.)"
+_TITLE = rf"{_ONE_TITLE}(?: {_ONE_TITLE})*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_GROUP = r"[0-9A-Fa-f]{1,4}"
+#: Phone numbers without a country code: three, three and four digits, or a leading zero.
+_NATIONAL = (
+    r"(?<!\d[ .-])(?:(?:1[ .-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|\d{3} \d{3} \d{4})"
+    r"|0[1-9](?:[ .]\d{2}){4}|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4})(?![ .-]?\d)"
+)
+#: How the access tokens of common services start, and what follows.
+_TOKENS = (
+    r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opusr]_[A-Za-z0-9]{36,255}|github_pat_[A-Za-z0-9_]{22,255}|glpat-[A-Za-z0-9_-]{20,255}"
+    r"|xox[a-z]-[A-Za-z0-9-]{10,255}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,255}|sk-(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{20,255}"
+    r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+)(?![A-Za-z0-9_])"
+)
+_TOKEN_STARTS = "^(?:akia|asia|gh[opusr]|githubpat|glpat|xox[a-z]|[rs]k(?:live|test)|sk|aiza|eyj)"
 #: Each kind's pattern, tried in this order where no ASCII letter or digit precedes.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
+    # Global, local and multicast addresses, in full or with :: for zeros.
+    "ip6": rf"(?:[23][0-9A-Fa-f]{{3}}|[Ff][C-Fc-f][0-9A-Fa-f]{{2}})(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)(?![:A-Za-z0-9])",
+    "token": _TOKENS,
     "secret": r"[0-9A-Fa-f]{32,128}(?![A-Za-z0-9])",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|" + _NATIONAL,
     "card": r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "number": r"\d{3}-\d{2}-\d{4}(?!\d)",
@@ -80,7 +98,7 @@ def _parts(raw: Column, kind: Column) -> Column:
     name = lambda word, role: part(F.concat_ws(":", role, script(word)), F.lower(word))
     family = name(F.element_at(words, -1), F.lit("family"))
     both = F.array(name(words[0], gender), family)
-    plain = F.when(kind.isin("email", "ip"), F.lower(raw)).otherwise(F.lower(F.regexp_replace(raw, r"[^\p{L}\p{N}]", "")))
+    plain = F.when(kind.isin("email", "ip", "ip6"), F.lower(raw)).otherwise(F.lower(F.regexp_replace(raw, r"[^\p{L}\p{N}]", "")))
     return F.when((kind == "name") & (F.size(words) > 1), both).when(kind == "name", F.array(family)).otherwise(F.array(part(kind, plain)))
 
 
@@ -110,10 +128,12 @@ def _surrogate(key: str, attempt: int) -> Column:
         ending = F.create_map(*(F.lit(x) for pair in ENDINGS[script].items() for x in pair))[F.substring_index(kind, ":", 1)]
         return F.concat(*(pick(i + 1) for i in range(3 + attempt)), ending)
 
-    kept = F.when(kind == "phone", F.greatest(F.length(canonical) - 10, F.lit(1))).when(kind == "account", 2).when(kind == "card", 1).otherwise(0)
+    kept = F.when(kind == "phone", F.greatest(F.length(canonical) - 10, F.lit(1))).when(kind == "account", 2).when(kind == "card", 1)
+    kept = kept.when(kind == "token", F.length(F.regexp_extract(canonical, _TOKEN_STARTS, 0))).otherwise(0)
     return (
         F.when(kind == "email", F.concat(local, F.lit("@example.com")))
         .when(kind == "ip", F.concat_ws(".", network, number(1), number(3), number(5)))
+        .when(kind == "ip6", F.concat_ws(":", F.lit("2001"), F.lit("db8"), *(F.substring(stream, 4 * i + 1, 4) for i in range(6))))
         .when(F.endswith(kind, F.lit(":latin")), name("latin"))
         .when(F.endswith(kind, F.lit(":cyrillic")), name("cyrillic"))
         .when(F.endswith(kind, F.lit(":greek")), name("greek"))
@@ -154,11 +174,20 @@ def _written(raw: Column, kind: Column, surrogates: Column) -> Column:
 
     spaced = F.array_join(F.transform(F.sequence(F.lit(1), F.length(raw)), one), "")
     whole = F.when(raw == F.upper(raw), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind == "name", name).when(kind.isin("email", "ip"), whole).otherwise(spaced)
+    return F.when(kind == "name", name).when(kind.isin("email", "ip", "ip6"), whole).otherwise(spaced)
+
+
+def _with_names(found: Column) -> Column:
+    """The pattern for a text with these entities: any entity, or a word of its titled names."""
+    titled = F.filter(found, lambda raw: F.regexp_like(raw, F.lit(rf"^{_TITLE} \p{{Lu}}")))
+    words = F.flatten(F.transform(titled, lambda raw: F.split(F.regexp_replace(raw, rf"^{_TITLE} ", ""), " ")))
+    named = F.concat(F.lit(ANY_ENTITY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_distinct(words), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(titled) > 0, named).otherwise(F.lit(ANY_ENTITY))
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``n_replaced``, how many mentions were replaced.
+    Each word of a name without a title counts as one.
 
     All other columns, repeated rows and nulls stay as they are. A null or
     blank text has nothing to replace. The same key gives the same surrogates,
@@ -170,21 +199,28 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     marked = documents.withColumn("_pii_found", found)
     columns = documents.columns
     clean = marked.where(F.size("_pii_found") == 0).select(*columns, F.lit(0).alias("n_replaced"))
-    touched = marked.where(F.size("_pii_found") > 0)
+    touched = marked.where(F.size("_pii_found") > 0).withColumn("_pii_pattern", _with_names(F.col("_pii_found")))
+    touched = touched.withColumn("_pii_found", F.regexp_extract_all("text", F.col("_pii_pattern"), F.lit(0)))
 
     lists = staged(touched.select(F.col("_pii_found").alias("mentions")).distinct(), "mentions")
-    mentions = lists.select(F.explode("mentions").alias("raw")).distinct().withColumn("kind", _kind(F.col("raw")))
+    mentions = lists.select(F.explode("mentions").alias("raw")).distinct().withColumn("kind", _kind(F.col("raw"))).where("kind is not null")
     parts = mentions.select("raw", F.col("kind").alias("type"), F.posexplode(_parts(F.col("raw"), F.col("kind"))).alias("place", "part"))
     parts = parts.select("raw", "type", "place", "part.kind", "part.canonical")
     surrogates = assign_surrogates(parts.select("kind", "canonical").distinct(), key)
     joined = parts.join(surrogates, ["kind", "canonical"]).groupBy("raw", "type")
-    ordered = joined.agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("drawn"))
-    written = ordered.select("raw", _written(F.col("raw"), F.col("type"), F.col("drawn.surrogate")).alias("written"))
+    ordered = joined.agg(F.array_sort(F.collect_list(F.struct("place", "surrogate", "kind", "canonical"))).alias("drawn"))
+    # A word that is a given and a family name in one text counts as the family name.
+    entry = lambda raw, rank, written: F.struct(raw.alias("raw"), rank.alias("rank"), written.alias("written"))
+    whole = F.array(entry(F.col("raw"), F.lit(""), _written(F.col("raw"), F.col("type"), F.col("drawn.surrogate"))))
+    words = F.transform("drawn", lambda x: entry(F.initcap(x["canonical"]), x["kind"], F.initcap(x["surrogate"])))
+    written = ordered.select("raw", F.when(F.col("type") == "name", F.concat(whole, words)).otherwise(whole).alias("entries"))
 
     pairs = lists.withColumn("raw", F.explode(F.array_distinct("mentions"))).join(written, "raw")
-    lookup = pairs.groupBy("mentions").agg(F.map_from_entries(F.collect_list(F.struct("raw", "written"))).alias("_pii_written"))
+    lookup = pairs.groupBy("mentions").agg(F.flatten(F.collect_list("entries")).alias("entries")).select("mentions", F.array_sort("entries").alias("entries"))
+    first = F.filter("entries", lambda x, i: (i == 0) | (F.get("entries", i - 1)["raw"] != x["raw"]))
+    lookup = lookup.select("mentions", F.map_from_entries(F.transform(first, lambda x: F.struct(x["raw"], x["written"]))).alias("_pii_written"))
     changed = touched.join(lookup.withColumnRenamed("mentions", "_pii_found"), "_pii_found")
-    gaps = F.split("text", ANY_ENTITY, -1)
+    gaps = F.split("text", F.col("_pii_pattern"), -1)
     new = F.transform(F.col("_pii_found"), lambda raw: F.col("_pii_written")[raw])
     woven = F.zip_with(gaps, new, lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit(""))))
     changed = changed.withColumn("text", F.array_join(woven, "")).select(*columns, F.size("_pii_found").alias("n_replaced"))
