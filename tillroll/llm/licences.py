@@ -4,10 +4,16 @@ A text is brought to a canonical form that ignores what licence copies differ
 in: case, punctuation, spacing, copyright lines and equivalent spellings. Its
 digest is then looked up among those of known licences with a hash join. Both
 the entire text and each of its lines, which hold notices, are looked up.
+
+The folder ``licence_texts`` has the full texts, named by licence. Usual copies
+of them, such as those with a title or without the appendix, are known too.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,19 +78,56 @@ AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
 PERFORMANCE OF THIS SOFTWARE.""",
     ),
 ]
+#: Titles that copies of texts without one of their own start with.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "License: MIT", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC", "ISC License (ISCL)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD License", "The BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "The BSD License", "New BSD License", "Modified BSD License",
+        'BSD 3-Clause "New" or "Revised" License', "Revised BSD License",
+    ],
+}
+#: Addresses of the Free Software Foundation in copies of its licences.
+_ADDRESS = r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301,?\s+USA"
+_OLD_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
 #: Known digests sent to every task; a larger collection is joined with a shuffle.
 BROADCAST_LICENCES = 100_000
 
 
+def usual_copies(licence: str, text: str) -> list[str]:
+    """The text as it is usually copied: titled, with old addresses, or without what follows its terms."""
+    copies = [text]
+    if licence in TITLES:
+        if licence.startswith("BSD"):
+            copies.append(re.sub(r"(?m)^\d\. ", "* ", text))
+        copies += [f"All rights reserved.\n{copy}" for copy in copies]
+        return copies + [f"{title}\n{copy}" for title in TITLES[licence] for copy in copies]
+    copies += [re.sub(_ADDRESS, address, text) for address in _OLD_ADDRESSES]
+    # A filled-in copyright line is dropped from a copy, so the one to fill in must go as well.
+    copies += [re.sub(r"(?m)^\s*Copyright (?:\[yyyy\]|\{yyyy\}).*$", "", copy) for copy in copies]
+    copies += [copy.replace("https://", "http://") for copy in copies]
+    terms = re.compile(r"(?s)(.*?)(\s*END OF TERMS AND CONDITIONS).*")
+    ended = [found for copy in copies if (found := terms.fullmatch(copy))]
+    return list(dict.fromkeys(copies + [m[1] for m in ended] + [m[1] + m[2] for m in ended]))
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all notices and full texts that are built in."""
+    full = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("tillroll.llm").joinpath("licence_texts").iterdir()]
+    full += [(licence, text) for licence, text in KNOWN_LICENCES if "\n" in text]
+    return KNOWN_LICENCES + [(licence, copy) for licence, text in full for copy in usual_copies(licence, text)]
+
+
 def canonical_text(text: Column) -> Column:
     """Lower-cased words with one space between them, in one spelling.
 
     Lines that start with a copyright sign or the word, followed by a year or
-    a sign, are dropped.
+    a sign, are dropped. Whom a text forbids to name as endorser doesn't matter.
     """
     lines = F.regexp_replace(F.lower(text), r"(?m)^[\W_]*(?:copyright\s+(?:\(c\)|©|\d{4})|©|\(c\)\s).*$", " ")
     words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    spellings = words
+    spellings = F.regexp_replace(words, " neither the name of .{1,200}? nor the names of ", " neither the name of the copyright owner nor the names of ")
     for old, new in EQUIVALENT_SPELLINGS.items():
         spellings = F.replace(spellings, F.lit(f" {old} "), F.lit(f" {new} "))
     return F.trim(F.regexp_replace(spellings, " +", " "))
@@ -93,7 +136,7 @@ def canonical_text(text: Column) -> Column:
 def known_digests(spark: SparkSession, licences: DataFrame | None = None) -> DataFrame:
     """(digest, licence) of known texts: those built in, or rows of (licence, text)."""
     if licences is None:
-        licences = spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+        licences = spark.createDataFrame(known_texts(), "licence string, text string")
     canonical = licences.where("licence is not null").select("licence", canonical_text(F.col("text")).alias("text"))
     digests = canonical.where("text <> ''").groupBy(F.md5("text").alias("digest"))
     return digests.agg(F.min("licence").alias("licence"))
