@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.language_model import ORDER, ContextTrie, _levels, _runs, score_documents
+from tillroll.llm.language_model import MAX_CONTEXTS, ORDER, ContextTrie, _levels, _runs, _tables, score_documents
 
 
 def _sequence(text):
@@ -50,12 +50,13 @@ def _texts(count, seed):
     return [" ".join(word() for _ in range(rng.randrange(1, 40))) for _ in range(count)]
 
 
-def test_equals_plain_rules(spark):
+@pytest.mark.parametrize("max_contexts", [MAX_CONTEXTS, 150, 0])
+def test_equals_plain_rules(spark, max_contexts):
     training = _texts(60, 1)
     texts = [*_texts(20, 2), None, "", "Zebra 東京 ", "THE\n\tthe"]
     rows = [(i, t, True) for i, t in enumerate(training)] + [(1000 + i, t, False) for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows + rows[-2:], "doc_id long, text string, n boolean").repartition(3)
-    found = {r.doc_id: r for r in score_documents(table, F.col("n"), frequent_words=5).collect()}
+    found = {r.doc_id: r for r in score_documents(table, F.col("n"), max_contexts, frequent_words=5).collect()}
     assert len(found) == len(rows)
     expected = _plain_scores(training, texts)
     counts = Counter(w for t in training for w in t.lower().split())
@@ -72,7 +73,7 @@ def test_equals_plain_rules(spark):
 def test_long_text_is_scored_in_pieces(spark, monkeypatch):
     keys, times = _runs([_sequence(t).encode() for t in _texts(50, 3)])
     runs = spark.createDataFrame([*zip(keys.tolist(), times.tolist(), strict=True)], "run long, n long")
-    trie = ContextTrie(_levels(runs, 100_000))
+    trie = ContextTrie(_levels(_tables(runs), 100_000)[0])
     streams = [_sequence(t).encode() for t in _texts(8, 4)]
     whole = trie.score(streams)
     monkeypatch.setattr("tillroll.llm.language_model._PIECE", 16)
