@@ -1,8 +1,8 @@
 """Runnable corpus jobs: each takes a Spark session and a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url) and ``embeddings`` (vec_id,
-embedding).
+(doc_id, quality, toxic), ``pages`` (page_id, url), ``embeddings`` (vec_id,
+embedding) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_documents
+from tillroll.llm.decontamination import find_benchmark_text
+from tillroll.llm.fill_in_middle import fill_in_middle, original_text
+from tillroll.llm.importance import draw_like_target
 from tillroll.llm.language_model import score_documents
 from tillroll.llm.licences import scan_licences
 from tillroll.llm.mixing import mix_sources
@@ -109,3 +112,27 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every text rearranged to fill in its middle, and of the text restored from that."""
+    made = fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a benchmark passage, and where."""
+    found = find_benchmark_text(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"), "spans"
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark texts; all with their weights."""
+    return draw_like_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -11,6 +11,8 @@ import numpy as np
 
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Also turns all of ASCII but letters and digits into spaces.
+PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 
 SHINGLE_WORDS = 5
 #: Words hashed at a time, so that the tables of powers stay small for very long texts.
@@ -64,3 +66,8 @@ def shingles(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
         for at in range(0, len(words) - width + 1, _PIECE)
     ]
     return np.unique(np.concatenate(parts))
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """The lower-cased runs of letters and digits of a text; none for a null one."""
+    return (text or b"").translate(PLAIN).split()
