@@ -80,8 +80,26 @@ def test_long_text_is_scored_in_pieces(spark, monkeypatch):
     assert np.allclose(trie.score(streams), whole)
 
 
+def test_rare_runs_count_when_all_contexts_fit(spark):
+    training = ["abcdef", "abcdeg", "abcdeg", "zbcdef", "zbcdef"]
+    rows = [(i, t) for i, t in enumerate([*training, "abcdeg", "abcdef"])]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.expr("doc_id < 5")).collect()
+    for r in found:
+        assert r.score == pytest.approx(_plain_scores(training, [rows[r.doc_id][1]])[0], rel=1e-4)
+
+
 def test_held_out_texts_score_better_than_by_word_frequency(spark):
-    rows = [(i, t) for i, t in enumerate(_texts(600, 5))]
+    """In these texts each word mostly has the same successor, which word frequencies can't tell."""
+    rng = random.Random(5)
+    words = [a + b for a in "abcdefghijkl" for b in "mnopqrst"]
+    rng.shuffle(words)
+    rows = []
+    for i in range(600):
+        at, text = rng.randrange(len(words)), []
+        for _ in range(rng.randrange(1, 40)):
+            at = (at + 1) % len(words) if rng.random() < 0.9 else rng.randrange(len(words))
+            text.append(words[at])
+        rows.append((i, " ".join(text)))
     scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.expr("doc_id % 5 > 0"))
     held = scored.where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def test_recall_with_copies_and_lengths(spark, group_rows):
     assert all([i for i, _ in result[q]] == [i for i, _ in truth[q]] for q in copies)
 
 
+def test_recall_on_vectors_without_clusters(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    result = _found(nearest_neighbours(table, F.col("vec_id") % 20 == 0, min_search=0).collect())
+    rows = [(r.vec_id, r.embedding) for r in table.collect() if r.embedding and None not in r.embedding]
+    rows = [(i, v) for i, v in rows if np.isfinite(v).all() and any(v)]
+    ids = np.array([i for i, _ in rows])
+    truth = _brute_force(ids, np.array([v for _, v in rows], float), np.flatnonzero(ids % 20 == 0), 20)
+    assert np.mean([len({i for i, _ in result[q]} & {i for i, _ in truth[q]}) / 20 for q in truth]) >= 0.93
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.5, 0.5]), (20, [0.5, 0.5]), (3, [2.0, 1.0]), (4, None), (5, [0.0, 0.0]), (40, [1.0, None])]
     rows += [(60, [float("nan"), 1.0]), (7, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (8, [float("inf"), 1.0]), (9, [])]

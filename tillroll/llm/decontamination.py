@@ -22,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import slices, staged
 from tillroll.llm.words import PLAIN, plain_words
 
 WINDOW = 10
 #: Text of the benchmark in one automaton, which takes about 100 times the memory.
 PART_BYTES = 2_000_000
-_ROWS = 500
 
 
 class WindowAutomaton:
@@ -103,7 +102,7 @@ def _scan(part, is_last: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(part)
-        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
+        for batch in slices(batches):
             runs, items, sizes, spans = [], [], [], []
             for text, held, names in zip(*(batch.column(c) for c in ("text", "runs", "items")), strict=True):
                 text = text.as_py()

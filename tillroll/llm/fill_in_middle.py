@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import slices
+
 #: Bytes of text that one leaf of the tree counts.
 BLOCK = 4096
 #: What stands before the prefix, the suffix and the middle.
 MARKS = ("<P>", "<S>", "<M>")
-#: Texts passed on at a time.
-_ROWS = 500
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -120,7 +120,7 @@ def fill_in_middle(
     encoded = tuple(mark.encode() for mark in marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
+        for batch in slices(batches):
             pairs = zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
             rows = [rearranged(text.as_py() or b"", _draws(seed, doc), percent, spm_percent, encoded) for doc, text in pairs]
             types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary())

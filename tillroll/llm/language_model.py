@@ -238,14 +238,15 @@ def _levels(tables: list[DataFrame], max_contexts: int) -> tuple[list[tuple[np.n
         if held > max_contexts:
             break
         least = row["n"]
+    if held <= max_contexts:
+        least = 1
     found = []
     for table in tables:
         kept = table.where(F.col("n") >= least).toArrow()
         keys, times = kept.column("run").to_numpy(), kept.column("n").to_numpy()
         order = np.argsort(keys)
         found.append((keys[order], times[order]))
-    # All contexts fit: runs are held down to the rarest.
-    return found, least if held > max_contexts else 1
+    return found, least
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

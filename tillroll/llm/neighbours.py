@@ -4,7 +4,7 @@ Each tree halves the vectors again and again at the median along the line
 between two random ones. A query walks all trees through one shared priority
 queue, always opening next the branch with the least summed squared distance
 to the planes that part it from the query, until the leaves opened hold enough
-vectors. Those candidates are then ranked by their exact inner product.
+different vectors. Those candidates are then ranked by their exact inner product.
 
 Trees are fitted on a bounded sample and every vector is indexed. Neighbouring
 leaves form groups of bounded size; a task scores one group for a block of the
@@ -28,9 +28,9 @@ TREES = 4
 #: Vectors that the trees are fitted on, drawn by a hash of vec_id.
 SAMPLE = 20_000
 LEAF_SAMPLE = 64
-#: Vectors in the leaves that a query opens, over all trees, as a share of the
-#: table. Vectors without cluster structure need a large share.
-SEARCH_SHARE = 0.9
+#: Different vectors in the leaves that a query opens, over all trees, as a share
+#: of the table. Vectors without cluster structure need a large share.
+SEARCH_SHARE = 0.8
 MIN_SEARCH = 2000
 GROUP_ROWS = 16_384
 QUERY_ROWS = 16_384
@@ -75,16 +75,28 @@ class Tree:
             at[inner] = self.children[at[inner], (margins[inner, at[inner]] > 0).astype(int)]
         return -at - 1
 
+    def members(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The numbers of the rows in each leaf."""
+        leaf = self.leaf_of(rows)
+        return np.split(np.argsort(leaf, kind="stable"), np.cumsum(np.bincount(leaf, minlength=self.leaves))[:-1])
 
-def open_leaves(trees: list[Tree], margins: list[np.ndarray], sizes: list[np.ndarray], wanted: float) -> list[tuple[int, int]]:
-    """(tree, leaf) in the order of one priority queue over all trees, until ``wanted`` vectors are held."""
+
+def open_leaves(trees: list[Tree], margins: list[np.ndarray], members: list[list[np.ndarray]], share: float) -> list[tuple[int, int]]:
+    """(tree, leaf) in the order of one priority queue over all trees, until the leaves hold enough vectors.
+
+    ``members`` lists the rows of the fitted sample in each tree's leaves. The
+    search ends once the opened leaves hold ``share`` of these rows, each counted once.
+    """
     queue = [(0.0, t, 0 if len(tree.planes) else -1) for t, tree in enumerate(trees)]
     found, held = [], 0
-    while queue and held < wanted:
+    seen = np.zeros(sum(map(len, members[0])), bool)
+    while queue and held < share * len(seen):
         far, t, node = heapq.heappop(queue)
         if node < 0:
             found.append((t, -node - 1))
-            held += sizes[t][-node - 1]
+            own = members[t][-node - 1]
+            held += len(own) - np.count_nonzero(seen[own])
+            seen[own] = True
             continue
         margin = float(margins[t][node])
         left, right = trees[t].children[node].tolist()
@@ -115,12 +127,12 @@ def _leaf_rows(forest, longest: float):
     return run
 
 
-def _query_rows(forest, plan, wanted: float):
+def _query_rows(forest, plan, share: float):
     """Arrow map: one row for each group that a query reaches, with its leaves there."""
 
     def run(batches):
         trees = forest.value
-        sizes, groups, parts = plan.value
+        members, groups, parts = plan.value
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -130,7 +142,7 @@ def _query_rows(forest, plan, wanted: float):
             owner, reached, opened = [], [], []
             for i in range(len(rows)):
                 by_group: dict[int, list[int]] = {}
-                for t, leaf in open_leaves(trees, [m[i] for m in margins], sizes, wanted):
+                for t, leaf in open_leaves(trees, [m[i] for m in margins], members, share):
                     for part in range(parts[t][leaf]):
                         by_group.setdefault(int(groups[t][leaf]) + part, []).append(leaf)
                 owner += [i] * len(by_group)
@@ -254,9 +266,9 @@ def nearest_neighbours(
 
     queries = rows.where(is_query)
     blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
-    wanted = max(min_search, search_share * total)
-    shared = spark.sparkContext.broadcast((sizes, groups, parts))
-    asked = queries.repartition(F.col("vec_id")).mapInArrow(_query_rows(forest, shared, wanted), "group long, query_id long, query array<double>, opened array<long>")
+    searched = min(1.0, max(search_share, min_search / total))
+    shared = spark.sparkContext.broadcast(([tree.members(sample) for tree in trees], groups, parts))
+    asked = queries.repartition(F.col("vec_id")).mapInArrow(_query_rows(forest, shared, searched), "group long, query_id long, query array<double>, opened array<long>")
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
     held = placed.select("vec_id", "vector", F.posexplode("leaves").alias("tree", "leaf")).join(plan, ["tree", "leaf"])
     held = held.select(

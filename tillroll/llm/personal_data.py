@@ -6,7 +6,8 @@ same type and format. The words of a titled name are also replaced where the
 same text has them without the title. A surrogate depends on a secret key and on the entity's
 canonical form only, so every mention of an entity, however it is spaced or
 capitalised, gets the same surrogate in all texts. Names keep their title, and
-their parts are replaced by names of the same gender and script.
+their parts are replaced by names of the same gender and script; an initial
+becomes another initial. A name that is also a common word, like Will, stays where it stands alone.
 
 Different entities stay different: surrogates are compared with each other and
 with all real entities, and those that clash are drawn anew.
@@ -33,6 +34,19 @@ STOPPED_TITLES = {"Sr": "m", "Sra": "f", "Mme": "f", "Dr": "n", "Prof": "n"}
 
 _ONE_TITLE = r"(?:(?:" + "|".join(TITLES) + r")\.?|(?:" + "|".join(STOPPED_TITLES) + r")\.)"
 _TITLE = rf"{_ONE_TITLE}(?: {_ONE_TITLE})*"
+#: Capitalised words, also with an inner capital, hyphen or apostrophe; initials; and what may stand before a family name.
+_NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]+)*|(?:['’-]\p{Lu}[\p{L}\p{M}]+)+)"
+_INITIAL = r"\p{Lu}\."
+_PARTICLES = "(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el) "
+_NAME = rf"(?:{_INITIAL} )*{_NAME_WORD}(?: (?:{_INITIAL} |{_PARTICLES}){{0,3}}{_NAME_WORD}){{0,3}}"
+#: Names that are also common words at the start of a sentence.
+COMMON_WORDS = (
+    "Abbey Angel April Art August Baker Banks Bell Best Bill Bird Bishop Black Brook Brown Bush Butler Carpenter Christian Church Cook Cross Day Dawn "
+    "Dean Drew Earl Faith Field Fisher Forest Fox Frank Frost Gold Grace Grant Gray Green Hall Hill Hope Hunter Iris Jack Joy June King Knight Lake "
+    "Lane Law Lily Little Long Love Major Mark Marsh Mason May Miller Moon Moore Noble Page Park Parker Pat Penny Pope Potter Price Rich Ridge Rob "
+    "Rose Ruby Sharp Shepherd Short Smart Smith Snow Stone Storm Strong Summer Sue Sunny Swift Taylor Victor Violet Wade Walker Ward Waters West White "
+    "Will Winter Wise Wood Woods Young"
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GROUP = r"[0-9A-Fa-f]{1,4}"
 #: Phone numbers without a country code: three, three and four digits, or a leading zero.
@@ -59,7 +73,7 @@ PATTERNS = {
     "card": r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "number": r"\d{3}-\d{2}-\d{4}(?!\d)",
-    "name": rf"{_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"{_TITLE} {_NAME}",
 }
 ANY_ENTITY = r"(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -85,26 +99,34 @@ def _kind(raw: Column) -> Column:
     return kind
 
 
+def _name_words(raw: Column) -> Column:
+    return F.split(F.regexp_replace(raw, rf"^{_TITLE} ", ""), " ")
+
+
 def _parts(raw: Column, kind: Column) -> Column:
-    """The (kind, canonical form) pairs that an entity is replaced by; two for a full name."""
+    """Kind, canonical form and spelling of what is replaced in an entity: each word of a name, or the whole."""
     given = {"f": [], "m": [], "n": []}
     for title, gender in (TITLES | STOPPED_TITLES).items():
         given[gender].append(title)
     title = F.regexp_extract(raw, r"^([\p{L}]+)", 1)
     gender = F.when(title.isin(given["f"]), "f").when(title.isin(given["m"]), "m").otherwise("n")
-    words = F.split(F.regexp_replace(raw, rf"^{_TITLE} ", ""), " ")
+    words = _name_words(raw)
     script = lambda w: F.when(F.regexp_like(w, F.lit(r"^\p{IsCyrillic}")), "cyrillic").when(F.regexp_like(w, F.lit(r"^\p{IsGreek}")), "greek").otherwise("latin")
-    part = lambda kind, canonical: F.struct(kind.alias("kind"), canonical.alias("canonical"))
-    name = lambda word, role: part(F.concat_ws(":", role, script(word)), F.lower(word))
-    family = name(F.element_at(words, -1), F.lit("family"))
-    both = F.array(name(words[0], gender), family)
+    part = lambda kind, canonical, word: F.struct(kind.alias("kind"), canonical.alias("canonical"), word.alias("word"))
+
+    def name(word: Column, i: Column) -> Column:
+        role = F.when(i == F.size(words) - 1, "family").otherwise(gender)
+        return part(F.when(F.regexp_like(word, F.lit(r"^\p{Lu}")), F.concat_ws(":", role, script(word))).otherwise("particle"), F.lower(word), word)
+
     plain = F.when(kind.isin("email", "ip", "ip6"), F.lower(raw)).otherwise(F.lower(F.regexp_replace(raw, r"[^\p{L}\p{N}]", "")))
-    return F.when((kind == "name") & (F.size(words) > 1), both).when(kind == "name", F.array(family)).otherwise(F.array(part(kind, plain)))
+    return F.when(kind == "name", F.transform(words, name)).otherwise(F.array(part(kind, plain, raw)))
 
 
 def _surrogate(key: str, attempt: int) -> Column:
     """A candidate surrogate, in canonical form, for the row's ``kind`` and ``canonical``."""
     kind, canonical = F.col("kind"), F.col("canonical")
+    # Where a format has too few surrogates, later ones are longer.
+    template = F.concat(canonical, F.lit("0" * max(0, attempt - 7)))
     stream = F.sha2(F.concat_ws("\n", F.lit(key), kind, canonical, F.lit(str(attempt))), 256)
     digits = F.translate(stream, "abcdef", "123456")
     letters = F.when(kind == "secret", F.translate(stream, "0123456789", "abcdefabcd")).otherwise(F.translate(stream, "0123456789abcdef", "ghjkmnpqrstvwxyz"))
@@ -137,7 +159,7 @@ def _surrogate(key: str, attempt: int) -> Column:
         .when(F.endswith(kind, F.lit(":latin")), name("latin"))
         .when(F.endswith(kind, F.lit(":cyrillic")), name("cyrillic"))
         .when(F.endswith(kind, F.lit(":greek")), name("greek"))
-        .otherwise(redrawn(canonical, kept))
+        .otherwise(redrawn(template, kept))
     )
 
 
@@ -145,6 +167,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canonical, surrogate) for distinct (kind, canonical) rows.
 
     No two entities of a kind share a surrogate, and none equals a real entity.
+    Surrogates that clash are drawn anew, after some attempts with more characters, so
+    that there are always enough.
     """
     entities = staged(entities, "entities")
     real = entities.select("kind", F.col("canonical").alias("surrogate"))
@@ -161,8 +185,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _written(raw: Column, kind: Column, surrogates: Column) -> Column:
     """Surrogates in the spacing, punctuation and capitals of the text they replace."""
-    spelled = F.transform(surrogates, F.initcap)
-    name = F.concat_ws(" ", F.regexp_extract(raw, rf"^({_TITLE}) ", 1), F.array_join(spelled, " "))
+    name = F.concat_ws(" ", F.regexp_extract(raw, rf"^({_TITLE}) ", 1), F.array_join(surrogates, " "))
     surrogate = surrogates[0]
 
     def one(i: Column) -> Column:
@@ -172,17 +195,25 @@ def _written(raw: Column, kind: Column, surrogates: Column) -> Column:
         drawn = F.when(char == F.lower(char), drawn).otherwise(F.upper(drawn))
         return F.when(F.regexp_like(char, F.lit(r"[\p{L}\p{N}]")), drawn).otherwise(char)
 
-    spaced = F.array_join(F.transform(F.sequence(F.lit(1), F.length(raw)), one), "")
+    drawn_length = F.length(F.regexp_replace(raw, r"[^\p{L}\p{N}]", ""))
+    spaced = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(raw)), one), ""), F.substring(surrogate, drawn_length + 1, F.length(surrogate)))
     whole = F.when(raw == F.upper(raw), F.upper(surrogate)).otherwise(surrogate)
     return F.when(kind == "name", name).when(kind.isin("email", "ip", "ip6"), whole).otherwise(spaced)
 
 
+def _spelled(part: Column) -> Column:
+    """A word of a name with the capital, or the stop of an initial, that it has in the text."""
+    new = F.initcap(part["surrogate"])
+    return F.when(part["kind"] == "particle", part["word"]).when(F.endswith(part["word"], F.lit(".")), F.concat(F.substring(new, 1, 1), F.lit("."))).otherwise(new)
+
+
 def _with_names(found: Column) -> Column:
     """The pattern for a text with these entities: any entity, or a word of its titled names."""
     titled = F.filter(found, lambda raw: F.regexp_like(raw, F.lit(rf"^{_TITLE} \p{{Lu}}")))
-    words = F.flatten(F.transform(titled, lambda raw: F.split(F.regexp_replace(raw, rf"^{_TITLE} ", ""), " ")))
+    common = F.split(F.lit(COMMON_WORDS), " ")
+    words = F.filter(F.flatten(F.transform(titled, _name_words)), lambda w: F.regexp_like(w, F.lit(rf"^{_NAME_WORD}$")) & ~F.array_contains(common, w))
     named = F.concat(F.lit(ANY_ENTITY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_distinct(words), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    return F.when(F.size(titled) > 0, named).otherwise(F.lit(ANY_ENTITY))
+    return F.when(F.size(words) > 0, named).otherwise(F.lit(ANY_ENTITY))
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -205,14 +236,15 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     lists = staged(touched.select(F.col("_pii_found").alias("mentions")).distinct(), "mentions")
     mentions = lists.select(F.explode("mentions").alias("raw")).distinct().withColumn("kind", _kind(F.col("raw"))).where("kind is not null")
     parts = mentions.select("raw", F.col("kind").alias("type"), F.posexplode(_parts(F.col("raw"), F.col("kind"))).alias("place", "part"))
-    parts = parts.select("raw", "type", "place", "part.kind", "part.canonical")
-    surrogates = assign_surrogates(parts.select("kind", "canonical").distinct(), key)
-    joined = parts.join(surrogates, ["kind", "canonical"]).groupBy("raw", "type")
-    ordered = joined.agg(F.array_sort(F.collect_list(F.struct("place", "surrogate", "kind", "canonical"))).alias("drawn"))
+    parts = parts.select("raw", "type", "place", "part.kind", "part.canonical", "part.word")
+    surrogates = assign_surrogates(parts.where("kind <> 'particle'").select("kind", "canonical").distinct(), key)
+    joined = parts.join(surrogates, ["kind", "canonical"], "left").groupBy("raw", "type")
+    ordered = joined.agg(F.array_sort(F.collect_list(F.struct("place", "surrogate", "kind", "word"))).alias("drawn"))
     # A word that is a given and a family name in one text counts as the family name.
     entry = lambda raw, rank, written: F.struct(raw.alias("raw"), rank.alias("rank"), written.alias("written"))
-    whole = F.array(entry(F.col("raw"), F.lit(""), _written(F.col("raw"), F.col("type"), F.col("drawn.surrogate"))))
-    words = F.transform("drawn", lambda x: entry(F.initcap(x["canonical"]), x["kind"], F.initcap(x["surrogate"])))
+    new_words = F.when(F.col("type") == "name", F.transform("drawn", _spelled)).otherwise(F.col("drawn.surrogate"))
+    whole = F.array(entry(F.col("raw"), F.lit(""), _written(F.col("raw"), F.col("type"), new_words)))
+    words = F.transform("drawn", lambda x: entry(x["word"], x["kind"], _spelled(x)))
     written = ordered.select("raw", F.when(F.col("type") == "name", F.concat(whole, words)).otherwise(whole).alias("entries"))
 
     pairs = lists.withColumn("raw", F.explode(F.array_distinct("mentions"))).join(written, "raw")
@@ -221,7 +253,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     lookup = lookup.select("mentions", F.map_from_entries(F.transform(first, lambda x: F.struct(x["raw"], x["written"]))).alias("_pii_written"))
     changed = touched.join(lookup.withColumnRenamed("mentions", "_pii_found"), "_pii_found")
     gaps = F.split("text", F.col("_pii_pattern"), -1)
-    new = F.transform(F.col("_pii_found"), lambda raw: F.col("_pii_written")[raw])
+    new = F.transform(F.col("_pii_found"), lambda raw: F.coalesce(F.col("_pii_written")[raw], raw))
+    # There is one gap more than entities.
     woven = F.zip_with(gaps, new, lambda gap, entity: F.concat(gap, F.coalesce(entity, F.lit(""))))
     changed = changed.withColumn("text", F.array_join(woven, "")).select(*columns, F.size("_pii_found").alias("n_replaced"))
     return clean.union(changed)
