@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import ntile, number_rows, running_total
+from tillroll.operators.ordering import ntile, number_by_id, number_rows, running_total
 
 rows = st.lists(
     st.tuples(st.integers(-5, 5), st.integers(-1000, 1000)), min_size=0, max_size=60
@@ -62,3 +62,15 @@ def test_numbering_ignores_input_partitioning(spark):
     a = number_rows(base.repartition(1), [F.col("x")], "k").collect()
     b = number_rows(base.repartition(9), [F.col("x")], "k", partitions=3).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_numbering_by_id_matches_row_number(spark, monkeypatch):
+    ids = [0, 1, 2, 65535, 65536, 65537, -5, -70000, 10**12, 10**12 + 3, 2**40, None, *range(200000, 200400, 3)]
+    df = spark.createDataFrame([(i, str(i)) for i in ids], "row_id long, v string")
+    want = sorted(df.select("v", (F.row_number().over(Window.orderBy("row_id")) + 6).alias("k")).collect())
+    for most in (1 << 17, 2):
+        monkeypatch.setattr("tillroll.operators.ordering.MAX_BLOCKS", most)
+        for parts in (1, 7):
+            rows = df.repartition(parts)
+            assert sorted(number_by_id(rows, rows.select("row_id"), "k", start=7).select("v", "k").collect()) == want
+    assert number_by_id(df.limit(0), df.limit(0), "k").count() == 0

@@ -1,5 +1,5 @@
 """Physical plans: no cartesian or nested-loop joins, no row-at-a-time Python,
-windows only over the small monthly series, filters and column pruning in
+windows only over the small monthly series or bounded blocks of ids, filters and column pruning in
 the Parquet scan, and a fact that is not shuffled to look up its keys."""
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def test_plan_shape(spark, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plans {bad}"
     if name not in SMALL_WINDOWS:
-        assert not re.search(r"\bWindow\b", plan), f"{name} plans a window"
+        for window in re.findall(r"\) Window\b.*?Arguments: (.*?)\n", plan, re.DOTALL):
+            assert "windowspecdefinition(_tr_block#" in window, f"{name} plans a window without blocks"
 
 
 def test_filters_and_columns_reach_the_scan(spark):
@@ -65,8 +66,17 @@ def test_fact_is_not_shuffled_for_key_lookups(spark):
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin LeftOuter") == 3
 
 
-def test_foreign_key_check_does_not_shuffle_the_fact(spark):
+def test_foreign_key_check_reads_the_stored_fact_once(spark):
     from tillroll.operators.validation import check_foreign_keys
 
-    plan = plan_text(check_foreign_keys(jobs.built_warehouse(spark, FOLDER)))
-    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin LeftAnti") == 4
+    plan = plan_text(check_foreign_keys(jobs.stored_warehouse(spark, FOLDER)))
+    assert "SortMergeJoin" not in plan
+    scans = [block for block in plan.split("\n\n") if "ReadSchema" in block and "customer_key" in block and "product_key" in block]
+    assert len(scans) == 1
+
+
+def test_the_fact_is_not_stored_to_number_it(spark):
+    """Its plan starts at the input file, and reads nothing stored but the dimensions."""
+    plan = plan_text(jobs.fact_sales(spark, FOLDER))
+    assert "invoice_lines.parquet" in plan
+    assert plan.count("SortMergeJoin") == 0

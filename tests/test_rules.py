@@ -55,7 +55,10 @@ def test_money_beyond_its_range_is_not_missing(spark):
         (4, "4", "11", "B", 1, T(2024, 1, 1), 99_999_999.99, 5.0, "UK"),
     ]
     lines = clean_lines(spark.createDataFrame(rows, RAW_SCHEMA))
-    found = validation.check_columns(modelling.build_warehouse(lines), lines).collect()
+    wh = modelling.build_warehouse(lines, mark_oversized=True)
+    load = etl.load_warehouse(wh, WarehouseStore(spark, scratch_root(spark, "t-oversized")))
+    found = validation.check_columns(wh).collect()
+    assert sorted(found) == sorted(load.column_findings.collect())
     findings = {(r.column_name, r.rule): r.violations for r in found if r.violations}
     assert findings == {
         ("unit_price_ref", "decimal_range"): 1,

@@ -1,8 +1,7 @@
 """Star-schema modelling: four dimensions and the invoice-line sales fact.
 
 "First" always means smallest ``row_id`` (file order), and every surrogate
-key is a dense 1..N sequence assigned by ``ordering.number_rows``, which
-stays distributed. Per-key picks ("the line with the highest price", "the
+key is a dense 1..N sequence assigned by ``ordering``, which stays distributed. Per-key picks ("the line with the highest price", "the
 country of the first line") are aggregates (``max`` of a struct, ``min_by``)
 rather than windows partitioned by the key, so a hot key is combined
 map-side instead of landing whole in one task.
@@ -11,6 +10,7 @@ map-side instead of landing whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ from tillroll.functions import (
     full_month_name,
     is_internal_code,
     iso_day_of_week,
+    null_if_nan,
     stored_price,
 )
-from tillroll.operators.ordering import materialize, number_rows
-from tillroll.schemas import Warehouse
+from tillroll.operators.ordering import materialize, number_by_id, number_rows
+from tillroll.schemas import OVERSIZED, Warehouse
 
 DEFAULT_SOURCE = "uci"
 # Mean quantity per sales line above which a customer is a business buyer.
@@ -105,11 +106,18 @@ def product_representatives(lines: DataFrame) -> DataFrame:
     return lines.groupBy("stockcode").agg(pick, F.min("row_id").alias("first_row"))
 
 
-def dim_product(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+def _oversized(value: Column, stored: Column) -> Column:
+    """Whether an amount is NULL in the warehouse because it exceeds its column's range."""
+    return null_if_nan(value).isNotNull() & stored.isNull()
+
+
+def dim_product(lines: DataFrame, source: str = DEFAULT_SOURCE, mark_oversized: bool = False) -> DataFrame:
     """One row per stock code (case-sensitive), described by its top-priced line.
 
-    Keys follow that price descending, then that line's row_id.
+    Keys follow that price descending, then that line's row_id. ``mark_oversized``
+    adds a flag for reference prices beyond their column's range.
     """
+    marks = [_oversized(F.col("rep.price"), stored_price(F.col("rep.price"))).alias("unit_price_ref" + OVERSIZED)] if mark_oversized else []
     reps = product_representatives(lines)
     keyed = number_rows(
         reps,
@@ -128,6 +136,7 @@ def dim_product(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
         stored_price(F.col("rep.price")).alias("unit_price_ref"),
         F.lit(source).alias("source"),
         is_internal_code(F.col("stockcode")).alias("is_internal"),
+        *marks,
     )
 
 
@@ -204,6 +213,8 @@ def _fact_lines(lines: DataFrame) -> DataFrame:
         stored_price("unitprice").alias("unit_price"),
         "total_revenue",
         "is_return",
+        _oversized(F.col("unitprice"), stored_price("unitprice")).alias("unit_price" + OVERSIZED),
+        _oversized(F.col("quantity").cast("double") * F.col("unitprice"), F.col("total_revenue")).alias("total_revenue" + OVERSIZED),
     )
 
 
@@ -270,14 +281,20 @@ def fact_sales(
     source: str = DEFAULT_SOURCE,
     loaded_at: dt.datetime | None = None,
     first_sale_id: int = 1,
+    mark_oversized: bool = False,
 ) -> DataFrame:
-    """Sales fact at invoice-line grain; sale_id follows row_id."""
+    """Sales fact at invoice-line grain; sale_id follows row_id.
+
+    The fact is a plan, not a stored copy: each use reads the lines again.
+    ``mark_oversized`` adds a flag for each amount that may exceed its column's range.
+    """
     keyed = attach_keys(_fact_lines(lines), products, customers, geographies)
-    numbered = number_rows(keyed, [F.col("row_id")], "sale_id", start=first_sale_id)
-    return add_lineage(numbered, source, loaded_at)
+    numbered = number_by_id(keyed, lines.select("row_id"), "sale_id", start=first_sale_id)
+    marks = [c for c in numbered.columns if c.endswith(OVERSIZED)] if mark_oversized else []
+    return add_lineage(numbered, source, loaded_at, marks)
 
 
-def add_lineage(fact: DataFrame, source: str = DEFAULT_SOURCE, loaded_at: dt.datetime | None = None) -> DataFrame:
+def add_lineage(fact: DataFrame, source: str = DEFAULT_SOURCE, loaded_at: dt.datetime | None = None, marks: Sequence[str] = ()) -> DataFrame:
     """The fact's lineage columns: the feed it came from and the load time."""
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     return fact.select(
@@ -293,24 +310,27 @@ def add_lineage(fact: DataFrame, source: str = DEFAULT_SOURCE, loaded_at: dt.dat
         "is_return",
         F.lit(source).alias("source"),
         stamp.alias("loaded_at"),
+        *marks,
     )
 
 
 def build_warehouse(
-    lines: DataFrame, source: str = DEFAULT_SOURCE, loaded_at: dt.datetime | None = None
+    lines: DataFrame, source: str = DEFAULT_SOURCE, loaded_at: dt.datetime | None = None, mark_oversized: bool = False
 ) -> Warehouse:
     """All five tables from clean lines.
 
+    With ``mark_oversized``, ``validation`` can tell money beyond its range from missing money.
+
     The clean lines are not cached: each dimension re-reads only the columns
     it needs from the columnar source, which is cheaper at scale than
     holding every line. Keyed dimensions are materialised by the numbering
-    step, so the fact's joins and the validations reuse them.
+    step, so the fact's joins and the validations reuse them. The fact isn't.
     """
-    products = dim_product(lines, source)
+    products = dim_product(lines, source, mark_oversized)
     customers = dim_customer(lines)
     geographies = dim_geography(lines)
     dates = materialize(dim_date(lines))
-    fact = fact_sales(lines, products, customers, geographies, source, loaded_at)
+    fact = fact_sales(lines, products, customers, geographies, source, loaded_at, mark_oversized=mark_oversized)
     return Warehouse(dates, geographies, products, customers, fact)
 
 

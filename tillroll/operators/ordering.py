@@ -16,6 +16,9 @@ partition. These helpers keep the work distributed:
 
 Only the per-partition offsets table travels through the driver and is
 broadcast; its size is bounded by the partition count, not by the data.
+
+Rows with a numeric id need none of this: ``number_by_id`` counts ids in fixed
+blocks and numbers each block by itself, so nothing data-sized is stored.
 """
 
 from __future__ import annotations
@@ -24,13 +27,17 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PART = "_tr_part"
 _POS = "_tr_pos"
 _LOCAL = "_tr_local"
+_BLOCK = "_tr_block"
+#: Ids from 2**16 * k to the next multiple are one block; wider ones where there would be too many.
+BLOCK_BITS = 16
+MAX_BLOCKS = 1 << 17
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -115,6 +122,34 @@ def number_rows(
     )
 
 
+def number_by_id(df: DataFrame, ids: DataFrame, name: str, id_column: str = "row_id", start: int = 1) -> DataFrame:
+    """Add ``name`` = start, start+1, ... in the order of the numeric ``id_column``.
+
+    ``ids`` holds the ids of ``df``, from a plan that reads little else. One pass
+    over it counts the ids of each block; the rows are then numbered within
+    their block, which one shuffle brings together. The numbers
+    depend on the ids only, so a recomputed task gives the same ones.
+    A block never holds more different ids than its width. The counts that
+    are broadcast have at most ``MAX_BLOCKS`` rows.
+    """
+    lowest = F.lit(-(1 << 63))
+    block = lambda bits: F.coalesce(F.shiftright(F.col(id_column).cast("long"), bits), lowest)
+    counts = materialize(ids.groupBy(block(BLOCK_BITS).alias(_BLOCK)).agg(F.count(F.lit(1)).alias("n")))
+    wider = 0
+    whole = lambda: F.when(F.col(_BLOCK) == lowest, lowest).otherwise(F.shiftright(_BLOCK, wider))
+    while counts.select(whole()).distinct().count() > MAX_BLOCKS:
+        wider += 1
+    rows, before = [], start
+    for r in counts.groupBy(whole().alias(_BLOCK)).agg(F.sum("n").alias("n")).orderBy(_BLOCK).collect():
+        rows.append((r[_BLOCK], before))
+        before += r["n"]
+    offsets = df.sparkSession.createDataFrame(rows, f"{_BLOCK} long, _tr_first long")
+    place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(id_column))
+    placed = df.withColumn(_BLOCK, block(BLOCK_BITS + wider)).withColumn(_POS, place)
+    numbered = placed.join(F.broadcast(offsets), _BLOCK)
+    return numbered.withColumn(name, F.col("_tr_first") + F.col(_POS) - 1).drop(_BLOCK, _POS, "_tr_first")
+
+
 def _cumulative_sum_batches(value_col: str, out_col: str):
     """Arrow map: running sum of an int64 column across one partition's batches."""
 

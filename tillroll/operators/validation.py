@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions import null_if_nan, stored_price
 from tillroll.schemas import (
     DECIMAL_RANGES,
     FOREIGN_KEYS,
     NULLABLE_COLUMNS,
+    OVERSIZED,
     TABLE_ORDER,
     TEXT_LENGTHS,
     UNIQUE_KEYS,
@@ -34,55 +34,35 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _rules(table: str, schema: T.StructType) -> list[tuple[str, str, Column]]:
+def column_rules(table: str, schema: T.StructType) -> list[tuple[str, str, Column]]:
+    """(column, rule, test for a violation) for a table with this schema."""
     rules = []
     nullable = NULLABLE_COLUMNS.get(table, set())
     for f in schema.fields:
+        if f.name.endswith(OVERSIZED):
+            continue
         c = F.col(f.name)
+        oversized = F.col(f.name + OVERSIZED) if f.name + OVERSIZED in schema.names else F.lit(False)
         if f.name not in nullable:
-            rules.append((f.name, "not_null", c.isNull()))
+            rules.append((f.name, "not_null", c.isNull() & ~oversized))
         if f.name in TEXT_LENGTHS and isinstance(f.dataType, T.StringType):
             rules.append((f.name, "max_length", F.coalesce(F.length(c) > TEXT_LENGTHS[f.name], F.lit(False))))
         if f.name in DECIMAL_RANGES:
             p, s = DECIMAL_RANGES[f.name]
-            rules.append((f.name, "decimal_range", c.isNotNull() & c.try_cast(f"decimal({p},{s})").isNull()))
+            rules.append((f.name, "decimal_range", oversized | (c.isNotNull() & c.try_cast(f"decimal({p},{s})").isNull())))
     return rules
 
 
-def _oversized_money(lines: DataFrame) -> DataFrame:
-    """Per money column, how many warehouse rows built from clean ``lines`` exceed its range."""
-
-    def unfit(value: Column, stored: Column) -> Column:
-        return F.count_if(value.isNotNull() & stored.isNull())
-
-    price = null_if_nan("unitprice")
-    revenue = null_if_nan(F.col("quantity").cast("double") * F.col("unitprice"))
-    products = lines.groupBy("stockcode").agg(
-        F.max(price).alias("top_price"),
-        unfit(price, stored_price("unitprice")).alias("prices"),
-        unfit(revenue, F.col("total_revenue")).alias("revenues"),
-    )
-    counts = products.agg(
-        unfit(F.col("top_price"), stored_price("top_price")).alias("references"),
-        F.sum("prices").alias("prices"),
-        F.sum("revenues").alias("revenues"),
-    )
-    columns = [("dim_product", "unit_price_ref", "references"), ("fact_sales", "unit_price", "prices"), ("fact_sales", "total_revenue", "revenues")]
-    rows = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(n).alias("oversized")) for t, c, n in columns]
-    return counts.select(F.inline(F.array(*rows)))
-
-
-def check_columns(wh: Warehouse, lines: DataFrame | None = None) -> DataFrame:
+def check_columns(wh: Warehouse) -> DataFrame:
     """Violations per table, column and rule (0 when none), one pass per table.
 
-    Money beyond a column's declared range is NULL in the built tables. Given
-    the clean ``lines`` that they were built from, such values count as out of
-    range instead of missing.
+    Money beyond a column's declared range is NULL in the built tables. If they
+    mark such values, these count as out of range instead of missing.
     """
     frames = []
     for table in TABLE_ORDER:
         df = wh.table(table)
-        rules = _rules(table, df.schema)
+        rules = column_rules(table, df.schema)
         agg = df.agg(*[F.count_if(test).alias(f"_v{i}") for i, (_, _, test) in enumerate(rules)])
         rows = [
             F.struct(
@@ -94,33 +74,83 @@ def check_columns(wh: Warehouse, lines: DataFrame | None = None) -> DataFrame:
             for i, (col, rule, _) in enumerate(rules)
         ]
         frames.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    findings = _union_all(frames)
-    if lines is None:
-        return findings
-    oversized = F.coalesce("oversized", F.lit(0))
-    moved = F.when(F.col("rule") == "decimal_range", oversized).when(F.col("rule") == "not_null", -oversized).otherwise(0)
-    return findings.join(F.broadcast(_oversized_money(lines)), ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "rule", (F.col("violations") + moved).alias("violations")
+    return _union_all(frames)
+
+
+class ColumnWatch:
+    """Counts the violations of all column rules while the tables are written, with no pass of its own."""
+
+    def __init__(self, wh: Warehouse):
+        self.seen = {}
+        #: The tables to write, with their declared columns.
+        self.tables = {}
+        for table, df in wh.tables().items():
+            rules = column_rules(table, df.schema)
+            self.seen[table] = rules, Observation()
+            counts = [F.count_if(test).alias(f"v{i}") for i, (_, _, test) in enumerate(rules)]
+            self.tables[table] = df.observe(self.seen[table][1], *counts).select(*(c for c in df.columns if not c.endswith(OVERSIZED)))
+
+    def findings(self) -> DataFrame:
+        """What ``check_columns`` returns; call it once the tables are written."""
+        rows = [(t, col, rule, seen.get[f"v{i}"]) for t, (rules, seen) in self.seen.items() for i, (col, rule, _) in enumerate(rules)]
+        spark = next(iter(self.tables.values())).sparkSession
+        return spark.createDataFrame(rows, "table_name string, column_name string, rule string, violations long")
+
+
+def _number_blocks(df: DataFrame, key: str, *counts: Column) -> DataFrame:
+    """Per block of neighbouring integer keys: rows, different keys, smallest and largest key, and ``counts``.
+
+    A block's keys are held as bits, so a row costs one bit in the shuffle.
+    """
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(key))
+    return df.groupBy(F.bitmap_bucket_number(key).alias("block")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_count(bits).alias("keys"), F.min(key).alias("low"), F.max(key).alias("high"), *counts
     )
 
 
-def check_unique_keys(wh: Warehouse) -> DataFrame:
-    """Repeated primary and natural key values (binary text; NULLs equal)."""
+def _key_summary(blocks: DataFrame, *counts: Column) -> Row:
+    """One row over all blocks: rows beyond the first of each key, different keys, smallest and largest."""
+    known = F.col("block").isNotNull()
+    repeats = F.when(known, F.col("rows") - F.col("keys")).otherwise(F.col("rows") - 1)
+    return blocks.agg(
+        F.coalesce(F.sum(repeats), F.lit(0)).alias("extra_rows"), F.coalesce(F.sum(F.when(known, F.col("keys"))), F.lit(0)).alias("keys"),
+        F.min("low").alias("low"), F.max("high").alias("high"), *counts,
+    ).first()
+
+
+def _gapless(summary: Row) -> tuple[int, int] | None:
+    """The smallest and largest key if all keys between them occur."""
+    whole = summary["keys"] > 0 and summary.high - summary.low + 1 == summary["keys"]
+    return (summary.low, summary.high) if whole else None
+
+
+def _repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return groups.agg(F.count(F.lit(1)).alias("duplicate_values"), F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("extra_rows"))
+
+
+def _is_number(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, (T.LongType, T.IntegerType))
+
+
+def check_unique_keys(wh: Warehouse, known: dict[str, Row] | None = None) -> DataFrame:
+    """Repeated primary and natural key values (binary text; NULLs equal).
+
+    Integer keys are compared as bits of a block, and one by one only if a key
+    is found to repeat. ``known`` has summaries of tables whose integer key is summed up already.
+    """
     frames = []
     for table in TABLE_ORDER:
+        df = wh.table(table)
         for keys in UNIQUE_KEYS[table]:
-            dupes = (
-                wh.table(table)
-                .groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1)
-                .agg(
-                    F.count(F.lit(1)).alias("duplicate_values"),
-                    F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("extra_rows"),
-                )
-            )
+            found = None
+            if len(keys) == 1 and _is_number(df, keys[0]):
+                summary = (known or {}).get(table) or _key_summary(_number_blocks(df, keys[0]))
+                if summary.extra_rows == 0:
+                    found = df.sparkSession.createDataFrame([(0, 0)], "duplicate_values long, extra_rows long")
+            found = _repeated_keys(df, keys) if found is None else found
             frames.append(
-                dupes.select(
+                found.select(
                     F.lit(table).alias("table_name"),
                     F.lit(",".join(keys)).alias("key_columns"),
                     F.col("duplicate_values").cast("long"),
@@ -130,48 +160,67 @@ def check_unique_keys(wh: Warehouse) -> DataFrame:
     return _union_all(frames)
 
 
-def check_foreign_keys(wh: Warehouse) -> DataFrame:
-    """Fact rows whose key is NULL or has no dimension row, per foreign key.
+def _with_orphan_tests(wh: Warehouse, known: dict[str, Row] | None = None) -> tuple[DataFrame, dict[str, Column]]:
+    """The fact, and for each foreign key whether a row's key is NULL or has no dimension row.
 
-    Each dimension's key column is broadcast after a size check, so the
-    fact's keys are not shuffled for the anti-joins unless a dimension is
-    too large to broadcast.
+    Surrogate keys without gaps are known by their range. Others are looked
+    up in the dimension, which is broadcast if its measured size allows.
     """
     from tillroll.operators.modelling import checked_broadcast
 
-    frames = []
+    fact, tests = wh.fact_sales, {}
     for key, dim in FOREIGN_KEYS.items():
-        keys = checked_broadcast(wh.table(dim).select(key))
-        orphans = wh.fact_sales.select(key).join(keys, key, "left_anti")
-        frames.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
-                F.lit(key).alias("foreign_key"), F.col("orphans").cast("long")
-            )
-        )
-    return _union_all(frames)
+        keys = wh.table(dim).select(F.col(key).alias(f"_known_{key}"))
+        span = _gapless((known or {}).get(dim) or _key_summary(_number_blocks(keys, f"_known_{key}")))
+        if span:
+            tests[key] = ~F.coalesce(F.col(key).between(*span), F.lit(False))
+        else:
+            fact = fact.join(checked_broadcast(keys.distinct()), F.col(key) == F.col(f"_known_{key}"), "left")
+            tests[key] = F.col(f"_known_{key}").isNull()
+    return fact, tests
+
+
+def _orphan_rows(counts: DataFrame) -> DataFrame:
+    rows = [F.struct(F.lit(key).alias("foreign_key"), F.col(f"orphans_{key}").cast("long").alias("orphans")) for key in FOREIGN_KEYS]
+    return counts.select(F.inline(F.array(*rows)))
 
 
-def _dense_range(keys: DataFrame, column: str) -> tuple[int, int] | None:
-    """(min, max) when the non-null values of ``column`` are exactly min..max.
+def check_foreign_keys(wh: Warehouse) -> DataFrame:
+    """Fact rows whose key is NULL or has no dimension row, per foreign key, in one pass over the fact."""
+    fact, tests = _with_orphan_tests(wh)
+    return _orphan_rows(fact.agg(*(F.count_if(test).alias(f"orphans_{key}") for key, test in tests.items())))
 
-    Holds for surrogate keys, which are assigned as consecutive numbers;
-    uniqueness is checked separately before any load.
+
+def check_keys(wh: Warehouse, references: Warehouse | None = None) -> tuple[DataFrame, DataFrame, tuple[int, int] | None]:
+    """Findings of ``check_unique_keys`` and ``check_foreign_keys``, with one pass over the fact for both.
+
+    Its foreign keys are looked up in the dimensions of ``references`` (default:
+    ``wh``). The last value is the range of new sale ids, if they have no gaps.
     """
-    if not isinstance(keys.schema[column].dataType, (T.LongType, T.IntegerType)):
-        return None
-    row = keys.agg(F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row.n == 0 or row.hi - row.lo + 1 != row.n:
-        return None
-    return int(row.lo), int(row.hi)
+    dims = {table: keys[0][0] for table, keys in UNIQUE_KEYS.items() if table != "fact_sales"}
+    known = {table: _key_summary(_number_blocks(wh.table(table), key)) for table, key in dims.items()}
+    fact, tests = _with_orphan_tests(references or wh, None if references else known)
+    counts = [F.count_if(test).alias(f"orphans_{key}") for key, test in tests.items()]
+    totals = [F.coalesce(F.sum(f"orphans_{key}"), F.lit(0)).alias(f"orphans_{key}") for key in tests]
+    summary = _key_summary(_number_blocks(fact, "sale_id", *counts), *totals)
+    spark = fact.sparkSession
+    orphans = spark.createDataFrame([(key, summary[f"orphans_{key}"]) for key in tests], "foreign_key string, orphans long")
+    return check_unique_keys(wh, known | {"fact_sales": summary}), orphans, _gapless(summary)
+
+
+def _dense_range(keys: DataFrame, column: str) -> tuple[int, int] | None:
+    """(min, max) when the non-null values of ``column`` are exactly min..max, as surrogate keys are at first."""
+    return _gapless(_key_summary(_number_blocks(keys, column))) if _is_number(keys, column) else None
 
 
-def key_collisions(new: Warehouse, stored: Warehouse) -> DataFrame:
+def key_collisions(new: Warehouse, stored: Warehouse, new_sales: tuple[int, int] | None = None, last_sale: int | None = None) -> DataFrame:
     """New rows whose key value is already stored, per table and key (NULLs equal).
 
     When the new values of a single integer key form a dense range (as
     surrogate keys do), the count is the number of stored keys inside that
     range: a filtered scan of the stored keys, with no shuffle. Other keys
-    are compared with a semi-join.
+    are compared with a semi-join. With ``new_sales``, the range of new sale ids, and
+    ``last_sale``, the largest stored one, neither fact is read if they can't meet.
     """
     spark = new.fact_sales.sparkSession
     frames = []
@@ -181,10 +230,13 @@ def key_collisions(new: Warehouse, stored: Warehouse) -> DataFrame:
                 keys = ["country"]
             incoming = new.table(table).select(*keys)
             label = ",".join(keys)
-            dense = _dense_range(incoming, keys[0]) if len(keys) == 1 else None
+            dense = new_sales if table == "fact_sales" else None
+            if dense is None and len(keys) == 1:
+                dense = _dense_range(incoming, keys[0])
             if dense is not None:
                 lo, hi = dense
-                hits = stored.table(table).filter(F.col(keys[0]).between(lo, hi)).count()
+                apart = table == "fact_sales" and last_sale is not None and lo > last_sale
+                hits = 0 if apart else stored.table(table).filter(F.col(keys[0]).between(lo, hi)).count()
                 frames.append(
                     spark.createDataFrame(
                         [(table, label, int(hits))], "table_name string, key_columns string, colliding bigint"

@@ -9,8 +9,9 @@ findings are reported, not fatal.
 An incremental load adds a later period to a stored warehouse: stored
 dimension members keep their rows and keys, new members get keys after the
 current maximum in order of their first new line, the calendar is extended
-without gaps and the fact gains one row per new clean line. The highest
-source row id committed per feed is recorded, so a rerun adds nothing twice.
+without gaps and the fact gains one row per new clean line. The ids of all source
+rows loaded are recorded per feed, so no load adds a row twice, whether a batch
+or a stream brought it before.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,13 +36,13 @@ from tillroll.operators.modelling import (
 )
 from tillroll.operators.ordering import materialize, number_rows
 from tillroll.operators.validation import (
-    check_columns,
-    check_foreign_keys,
-    check_unique_keys,
+    ColumnWatch,
+    check_keys,
     key_collisions,
 )
 from tillroll.schemas import TABLE_ORDER, UNIQUE_KEYS, Warehouse
-from tillroll.sources.store import WarehouseStore
+from tillroll.sources.progress import id_intervals, rows_outside
+from tillroll.sources.store import LOADED_IDS, WarehouseStore
 
 SPREADSHEET_FEED = "invoice_lines"
 TRANSACTIONS_FEED = "oltp_transactions"
@@ -61,25 +62,21 @@ class LoadResult:
     column_findings: DataFrame
 
 
-def _max_row_id(lines: DataFrame) -> int | None:
-    return lines.agg(F.max("row_id")).first()[0]
-
-
-def validate_keys(wh: Warehouse, references: Warehouse | None = None) -> None:
+def validate_keys(wh: Warehouse, references: Warehouse | None = None) -> tuple[int, int] | None:
     """Raise LoadRefused when a key repeats or a fact key has no dimension row.
 
     Uniqueness is checked within ``wh``; foreign keys of ``wh``'s fact are
-    checked against the dimensions of ``references`` (default: ``wh``).
+    checked against the dimensions of ``references`` (default: ``wh``). Returns the
+    range of the fact's sale ids, if they have no gaps.
     """
     spark = wh.fact_sales.sparkSession
-    unique = check_unique_keys(wh)
+    unique, orphans, sale_ids = check_keys(wh, references)
     found = unique.collect()
     if any(r.duplicate_values > 0 for r in found):
         raise LoadRefused("duplicate key values", spark.createDataFrame(found, unique.schema))
-    fks = check_foreign_keys(references if references is not None else wh)
-    found = fks.collect()
-    if any(r.orphans > 0 for r in found):
-        raise LoadRefused("fact keys without a dimension row", spark.createDataFrame(found, fks.schema))
+    if not orphans.filter("orphans > 0").isEmpty():
+        raise LoadRefused("fact keys without a dimension row", orphans)
+    return sale_ids
 
 
 def _refuse_collisions(collisions: DataFrame, message: str) -> None:
@@ -90,7 +87,7 @@ def _refuse_collisions(collisions: DataFrame, message: str) -> None:
         raise LoadRefused(message, spark.createDataFrame(found, collisions.schema))
 
 
-def guard_append(new: Warehouse, store: WarehouseStore) -> DataFrame:
+def guard_append(new: Warehouse, store: WarehouseStore, sale_ids: tuple[int, int] | None = None) -> DataFrame:
     """Collisions of the new load's keys with rows already stored.
 
     An empty store holds nothing to collide with, so every count is 0.
@@ -103,28 +100,28 @@ def guard_append(new: Warehouse, store: WarehouseStore) -> DataFrame:
                 keys = ["country"] if table == "dim_geography" and keys != ["geography_key"] else keys
                 rows.append((table, ",".join(keys), 0))
         return spark.createDataFrame(rows, "table_name string, key_columns string, colliding bigint")
-    return key_collisions(new, store.read())
+    return key_collisions(new, store.read(), sale_ids, store.largest_key("fact_sales"))
 
 
 def load_warehouse(
     wh: Warehouse,
     store: WarehouseStore,
     mode: str = "append",
-    feed: str | None = None,
-    max_row_id: int | None = None,
-    lines: DataFrame | None = None,
+    loaded_ids: DataFrame | None = None,
 ) -> LoadResult:
     """Validate, then write the five tables as one committed load.
 
-    With the clean ``lines`` behind the tables, the findings also tell money
-    that exceeds its column's range from missing money.
+    ``loaded_ids`` are the source rows behind them, recorded as intervals.
+
+    The findings on column rules are counted during the write.
     """
-    validate_keys(wh)
+    sale_ids = validate_keys(wh)
     if mode == "append":
-        _refuse_collisions(guard_append(wh, store), "append repeats stored keys")
-    findings = check_columns(wh, lines)
-    report = store.write_load(wh.tables(), mode=mode, feed=feed, max_row_id=max_row_id)
-    return LoadResult(report, findings)
+        _refuse_collisions(guard_append(wh, store, sale_ids), "append repeats stored keys")
+    watch = ColumnWatch(wh)
+    extra = {} if loaded_ids is None else {LOADED_IDS: loaded_ids}
+    report = store.write_load(watch.tables | extra, mode=mode)
+    return LoadResult(report.filter(F.col("table_name") != LOADED_IDS), watch.findings())
 
 
 def warehouse_etl(
@@ -137,9 +134,8 @@ def warehouse_etl(
 ) -> LoadResult:
     """Clean raw lines, build the star schema, validate and write it."""
     lines = clean_lines(raw)
-    wh = build_warehouse(lines, source, loaded_at or dt.datetime.now(dt.timezone.utc))
-    mark = _max_row_id(raw.select(F.col("row_id")))
-    return load_warehouse(wh, store, mode=mode, feed=feed, max_row_id=mark, lines=lines)
+    wh = build_warehouse(lines, source, loaded_at or dt.datetime.now(dt.timezone.utc), mark_oversized=True)
+    return load_warehouse(wh, store, mode=mode, loaded_ids=id_intervals(raw.select("row_id"), feed))
 
 
 # --- Incremental loads ----------------------------------------------------------
@@ -160,10 +156,13 @@ def grow_dimensions(
     stored: Warehouse, lines: DataFrame, source: str = DEFAULT_SOURCE
 ) -> dict[str, DataFrame]:
     """New dimension rows for the members first seen in ``lines``."""
-    span = lines.agg(F.to_date(F.max("invoicedate")).alias("hi")).select(
-        F.date_add(stored.dim_date.agg(F.max("full_date")).scalar(), 1).alias("lo"), "hi"
-    )
-    new_dates = calendar(F.col("lo"), F.col("hi"), span.filter(F.col("hi") >= F.col("lo")))
+    held = stored.dim_date.agg(F.min("full_date").alias("first"), F.max("full_date").alias("last")).first()
+    span = lines.agg(F.to_date(F.min("invoicedate")).alias("lo"), F.to_date(F.max("invoicedate")).alias("hi"))
+    first, last = (F.lit(d).cast("date") for d in held)
+    # The whole calendar, past days before the stored ones included, without those stored.
+    new_dates = calendar(F.least("lo", first), F.greatest("hi", last), span.where("lo is not null"))
+    if held.first is not None:
+        new_dates = new_dates.where(~F.col("full_date").between(first, last))
 
     countries = lines.groupBy("country").agg(F.min("row_id").alias("first_row"))
     countries = _not_stored(countries, stored.dim_geography, [("country", "country")])
@@ -207,15 +206,15 @@ def grow_dimensions(
 def incremental_rows(
     stored: Warehouse,
     lines: DataFrame,
+    last_sale: int,
     source: str = DEFAULT_SOURCE,
     loaded_at: dt.datetime | None = None,
 ) -> Warehouse:
-    """The rows an incremental load adds, as a Warehouse of new rows only."""
+    """The rows an incremental load adds after sale ``last_sale``, as a Warehouse of new rows only."""
     grown = grow_dimensions(stored, lines, source)
     merged = {
         t: stored.table(t).unionByName(grown[t]) for t in ("dim_geography", "dim_product", "dim_customer")
     }
-    first_sale = stored.fact_sales.agg(F.max("sale_id")).first()[0] or 0
     fact = fact_sales(
         lines,
         merged["dim_product"],
@@ -223,28 +222,29 @@ def incremental_rows(
         merged["dim_geography"],
         source,
         loaded_at or dt.datetime.now(dt.timezone.utc),
-        first_sale_id=first_sale + 1,
+        first_sale_id=last_sale + 1,
     )
     return Warehouse(
         grown["dim_date"], grown["dim_geography"], grown["dim_product"], grown["dim_customer"], fact
     )
 
 
-def _checked_rows(stored: Warehouse, lines: DataFrame, source: str, loaded_at: dt.datetime | None) -> Warehouse:
-    """The rows that ``lines`` add to ``stored``, refused if a key would be missing or repeated.
+def _checked_rows(store: WarehouseStore, lines: DataFrame, source: str, loaded_at: dt.datetime | None) -> Warehouse:
+    """The rows that ``lines`` add to the stored ones, refused if a key would be missing or repeated.
 
     Stored rows were validated when they were loaded, so checking the new
     rows among themselves, their fact keys against the merged dimensions,
     and their keys against the stored ones proves the merged tables valid;
     the cost follows the new rows, not everything ever loaded.
     """
-    added = incremental_rows(stored, lines, source, loaded_at)
+    stored, last_sale = store.read(), store.largest_key("fact_sales")
+    added = incremental_rows(stored, lines, last_sale, source, loaded_at)
     merged_dims = {
         t: stored.table(t).unionByName(added.table(t))
         for t in ("dim_date", "dim_geography", "dim_product", "dim_customer")
     }
-    validate_keys(added, Warehouse(**merged_dims, fact_sales=added.fact_sales))
-    _refuse_collisions(key_collisions(added, stored), "incremental rows repeat stored keys")
+    sale_ids = validate_keys(added, Warehouse(**merged_dims, fact_sales=added.fact_sales))
+    _refuse_collisions(key_collisions(added, stored, sale_ids, last_sale), "incremental rows repeat stored keys")
     return added
 
 
@@ -254,31 +254,27 @@ def incremental_load(
     feed: str = TRANSACTIONS_FEED,
     source: str = DEFAULT_SOURCE,
     loaded_at: dt.datetime | None = None,
-    tag: str | None = None,
-    extra: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Append the lines of ``raw`` not yet loaded from ``feed``.
+    """Append the lines of ``raw`` not yet loaded from ``feed``, by batch or by stream.
 
-    Lines up to the feed's committed high-water mark are skipped, so a rerun
-    adds nothing twice. With a ``tag`` (a stream), all lines given are loaded,
-    since stream batches need not arrive in id order; the caller leaves out
-    those loaded before. ``extra`` tables are committed with the same load.
-    Returns rows_before, rows_added and rows_after per table.
+    A row is known by its ``row_id`` alone. Rows may come again, in any order and
+    with smaller ids than those loaded before. The ids are committed with
+    the load, so a rerun adds nothing twice. Returns rows_before, rows_added and
+    rows_after per table.
     """
-    stored = store.read()
-    mark = None if tag else store.high_water_mark(feed)
-    low = raw.toDF(*[c.lower() for c in raw.columns])
-    if mark is not None:
-        raw = raw.filter(F.col("row_id") > F.lit(mark))
-    lines = clean_lines(raw)
-    added = _checked_rows(stored, lines, source, loaded_at)
-    before = {t: stored.table(t).count() for t in TABLE_ORDER}
-    max_id = _max_row_id(low if mark is None else low.filter(F.col("row_id") > F.lit(mark)))
-    report = store.write_load(
-        added.tables() | (extra or {}), mode="append", feed=feed, max_row_id=max_id or mark, tag=tag
-    )
+    fresh = rows_outside(raw, store.loaded_ids(feed))
+    loaded = materialize(id_intervals(fresh, feed))
+    distinct = loaded.agg(F.sum(F.col("last_id") - F.col("first_id") + 1)).first()[0] or 0
+    if distinct < fresh.count():
+        fresh = fresh.dropDuplicates(["row_id"])
+    before = {t: store.row_count(t) for t in TABLE_ORDER}
+    if distinct:
+        added = _checked_rows(store, clean_lines(fresh), source, loaded_at)
+        report = store.write_load(added.tables() | {LOADED_IDS: loaded}).collect()
+    else:
+        report = [Row(table_name=t, rows=0) for t in TABLE_ORDER]
     spark = raw.sparkSession
-    rows = [(r.table_name, before[r.table_name], r.rows) for r in report.collect() if r.table_name in before]
+    rows = [(r.table_name, before[r.table_name], r.rows) for r in report if r.table_name in before]
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
@@ -320,7 +316,7 @@ def replace_month(
     if not lines.filter(day.isNull() | ~day.between(first, last)).isEmpty():
         raise ValueError(f"the export holds lines outside {first:%Y-%m}")
     stored = store.read()
-    added = _checked_rows(stored, lines, source, loaded_at)
+    added = _checked_rows(store, lines, source, loaded_at)
     days = (int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}"))
     store.write_load(added.tables(), mode="append", replaced_days=days)
     before, after = _sales_by_month(stored, "before"), _sales_by_month(store.read(), "after")

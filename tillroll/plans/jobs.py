@@ -277,8 +277,7 @@ def stored_warehouse_report(spark, data_dir, url=None, properties=None):
 
 def check_columns(spark, data_dir):
     """Not-null, length and decimal-range violations of the built warehouse."""
-    lines = clean(spark, data_dir)
-    return validation.check_columns(modelling.build_warehouse(lines), lines)
+    return validation.check_columns(modelling.build_warehouse(clean(spark, data_dir), mark_oversized=True))
 
 
 def check_unique_keys(spark, data_dir):

@@ -164,6 +164,9 @@ DECIMAL_RANGES = {
     "total_revenue": (12, 2),
 }
 
+# Ends the name of a flag column: the amount is NULL because it exceeds its range.
+OVERSIZED = "_oversized"
+
 # Primary key, then natural keys, per table.
 UNIQUE_KEYS = {
     "dim_date": [["date_key"]],

@@ -12,6 +12,10 @@ and is invisible, so a rerun sees either the previous state or one
 complete new warehouse, never a partial or doubled one. A load can replace a
 span of days: its commit hides the earlier loads' sales of those days. Selecting loads is
 a filter on the partition column, so Spark prunes the other folders.
+
+Many small loads read slowly. ``compact`` writes their rows again as one load,
+whose commit takes their place. Commits carry row counts and the largest keys, so a
+later load needs no look at the stored sales to go on.
 """
 
 from __future__ import annotations
@@ -27,24 +31,26 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schemas import TABLE_ORDER, WAREHOUSE_SCHEMAS, Warehouse
+from tillroll.schemas import SURROGATE_KEYS, TABLE_ORDER, WAREHOUSE_SCHEMAS, Warehouse
+from tillroll.sources.progress import INTERVAL_SCHEMA, joined_intervals
 
 LOAD_COLUMN = "load_id"
 COMMITS = "_loads"
-#: Source rows that streams have loaded, written and committed with each load.
-SOURCE_ROWS = "source_rows"
-SOURCE_ROWS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("row_id", T.LongType())])
+#: Ids of the source rows in the warehouse, written and committed with each load.
+LOADED_IDS = "loaded_ids"
+#: Rows of a data file after ``compact``.
+FILE_ROWS = 4_000_000
 
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
         T.StructField("mode", T.StringType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("max_row_id", T.LongType()),
-        T.StructField("tag", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("rows", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("largest_keys", T.MapType(T.StringType(), T.LongType())),
         T.StructField("replaced_from", T.IntegerType()),
         T.StructField("replaced_to", T.IntegerType()),
+        T.StructField("merged", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -66,11 +72,11 @@ def new_load_id() -> str:
 class Commit:
     load_id: str
     mode: str
-    feed: str | None
-    max_row_id: int | None
-    tag: str | None = None
-    replaced_from: int | None = None
-    replaced_to: int | None = None
+    rows: dict[str, int]
+    largest_keys: dict[str, int]
+    replaced_from: int | None
+    replaced_to: int | None
+    merged: list[str] | None
 
 
 class WarehouseStore:
@@ -94,83 +100,115 @@ class WarehouseStore:
             return []
         return [Commit(*r) for r in df.drop("committed_at").orderBy("load_id").collect()]
 
-    def active_loads(self) -> list[str]:
+    def active_commits(self) -> list[Commit]:
+        """Commits whose rows readers see."""
         loads = self.commits()
-        start = 0
-        for i, c in enumerate(loads):
-            if c.mode == "overwrite":
-                start = i
-        return [c.load_id for c in loads[start:]]
+        start = max((i for i, c in enumerate(loads) if c.mode == "overwrite"), default=0)
+        merged = {load for c in loads for load in c.merged or []}
+        return [c for c in loads[start:] if c.load_id not in merged]
+
+    def active_loads(self) -> list[str]:
+        return [c.load_id for c in self.active_commits()]
 
     def is_empty(self) -> bool:
-        return not self.active_loads()
-
-    def high_water_mark(self, feed: str) -> int | None:
-        """Largest row_id of ``feed`` already committed in the active loads."""
-        active = set(self.active_loads())
-        marks = [
-            c.max_row_id
-            for c in self.commits()
-            if c.load_id in active and c.feed == feed and c.max_row_id is not None
-        ]
-        return max(marks) if marks else None
-
-    def read_table(self, name: str, loads: list[str] | None = None) -> DataFrame:
-        loads = self.active_loads() if loads is None else loads
-        schema = SOURCE_ROWS_SCHEMA if name == SOURCE_ROWS else WAREHOUSE_SCHEMAS.get(name)
-        if not loads:
+        return not self.active_commits()
+
+    def largest_key(self, table: str) -> int:
+        """No stored surrogate key of ``table`` is larger; 0 without rows."""
+        return max((c.largest_keys.get(table) or 0 for c in self.active_commits()), default=0)
+
+    def row_count(self, table: str) -> int:
+        """Stored rows, from the commits unless a replaced span of days hides some."""
+        commits = self.active_commits()
+        if table == "fact_sales" and any(c.replaced_from is not None for c in commits):
+            return self.read_table(table, commits).count()
+        return sum(c.rows.get(table, 0) for c in commits)
+
+    def _stored(self, name: str, commits: list[Commit]) -> tuple[DataFrame, T.StructType | None]:
+        """The rows that readers see, with all columns, and the table's declared ones."""
+        schema = INTERVAL_SCHEMA if name == LOADED_IDS else WAREHOUSE_SCHEMAS.get(name)
+        holders = [c.load_id for c in commits if c.rows.get(name)]
+        if not holders:
             if schema is None:
                 raise ValueError(f"table {name} has no committed rows and no known schema")
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema), schema
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())]))
         # A committed table whose folder is gone raises here: its rows are lost, not absent.
         df = reader.parquet(self._path(name))
-        df = df.filter(F.col(LOAD_COLUMN).isin(loads))
+        df = df.filter(F.col(LOAD_COLUMN).isin(holders))
         if name == "fact_sales":
-            for c in self.commits():
-                if c.load_id in loads and c.replaced_from is not None:
+            for c in commits:
+                if c.replaced_from is not None:
                     replaced = F.col("date_key").between(c.replaced_from, c.replaced_to)
                     df = df.filter((F.col(LOAD_COLUMN) >= c.load_id) | F.col("date_key").isNull() | ~replaced)
-        cols = [f.name for f in schema.fields] if schema is not None else [
-            c for c in df.columns if c != LOAD_COLUMN
-        ]
-        return df.select(*cols)
-
-    def loaded_rows(self, feed: str) -> DataFrame:
-        """row_id of every source row that a stream of ``feed`` has committed."""
-        streamed = [c.load_id for c in self.commits() if c.tag and c.feed == feed]
-        active = set(self.active_loads())
-        rows = self.read_table(SOURCE_ROWS, [load for load in streamed if load in active])
-        return rows.filter(F.col("feed") == feed).select("row_id")
+        return df, schema
+
+    def read_table(self, name: str, commits: list[Commit] | None = None) -> DataFrame:
+        df, schema = self._stored(name, self.active_commits() if commits is None else commits)
+        return df.select(*(schema.names if schema is not None else [c for c in df.columns if c != LOAD_COLUMN]))
+
+    def file_count(self, name: str) -> int:
+        """Data files that a reader of the whole table opens."""
+        commits = self.active_commits()
+        if not any(c.rows.get(name) for c in commits):
+            return 0
+        return self._stored(name, commits)[0].select("_metadata.file_path").distinct().count()
+
+    def loaded_ids(self, feed: str) -> DataFrame:
+        """Intervals of the source row ids of ``feed`` that any load has committed."""
+        return self.read_table(LOADED_IDS).filter(F.col("feed") == feed)
 
     def read(self) -> Warehouse:
-        loads = self.active_loads()
-        return Warehouse(**{name: self.read_table(name, loads) for name in TABLE_ORDER})
+        commits = self.active_commits()
+        return Warehouse(**{name: self.read_table(name, commits) for name in TABLE_ORDER})
+
+    def compact(self, file_rows: int = FILE_ROWS) -> None:
+        """Write the rows of all active loads again as one load, in as few files as their number asks for.
+
+        No row changes. Loads committed meanwhile stay beside the merged one. A
+        stop leaves the old loads in use. Their files stay in the folder, unread, until
+        an operator removes them. With a single load there is nothing to do.
+        """
+        commits = self.active_commits()
+        if len(commits) < 2:
+            return
+        frames = {}
+        for name in dict.fromkeys(name for c in commits for name, rows in c.rows.items() if rows):
+            df = self.read_table(name, commits)
+            files = -(-sum(c.rows.get(name, 0) for c in commits) // file_rows)
+            if name == LOADED_IDS:
+                frames[name] = joined_intervals(df).repartition(files)
+            elif name == "fact_sales":
+                frames[name] = df.repartitionByRange(files, "date_key", "sale_id")
+            else:
+                frames[name] = df.repartition(files)
+        self.write_load(frames, merged=[c.load_id for c in commits])
 
     def write_load(
         self,
         frames: dict[str, DataFrame],
         mode: str = "append",
-        feed: str | None = None,
-        max_row_id: int | None = None,
-        tag: str | None = None,
         replaced_days: tuple[int, int] | None = None,
+        merged: list[str] | None = None,
     ) -> DataFrame:
         """Write one load, tables in the given order, then commit it.
 
         With ``replaced_days``, a first and last date key, the load takes the
-        place of all sales that earlier loads hold for those days.
+        place of all sales that earlier loads hold for those days. With ``merged``,
+        it takes the place of those loads.
         Returns one row per table with rows written and seconds taken.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unknown mode {mode!r}")
         load_id = new_load_id()
-        report = []
+        report, largest = [], {}
         for name, df in frames.items():
             seen = Observation(f"rows_{name}_{load_id}")
-            out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            key = SURROGATE_KEYS.get(name)
+            last = F.max(F.col(key) if key in df.columns else F.lit(None).cast("long"))
+            out = df.observe(seen, F.count(F.lit(1)).alias("rows"), last.alias("last"))
             if name == "fact_sales" and "date_key" in df.columns:
                 out = out.sortWithinPartitions("date_key")
             start = time.perf_counter()
@@ -182,8 +220,9 @@ class WarehouseStore:
             )
             seconds = time.perf_counter() - start
             report.append((name, int(seen.get["rows"]), float(seconds)))
-        record = self.spark.createDataFrame(
-            [(load_id, mode, feed, max_row_id, tag, dt.datetime.now(dt.timezone.utc), *(replaced_days or (None, None)))], COMMIT_SCHEMA
-        )
+            largest[name] = seen.get["last"]
+        rows = {name: count for name, count, _ in report}
+        now = dt.datetime.now(dt.timezone.utc)
+        record = self.spark.createDataFrame([(load_id, mode, now, rows, largest, *(replaced_days or (None, None)), merged)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._path(COMMITS))
         return self.spark.createDataFrame(report, REPORT_SCHEMA)
