@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import worker_model
+
 #: Words with more symbols are merged with a heap.
 SCAN_LIMIT = 128
 #: Distinct chunks of text whose encoding a task remembers.
@@ -161,11 +163,6 @@ class WordEncoder:
         return [f for f in map(self.chunk, self.chunks.findall(text or "")) if f[0]]
 
 
-@lru_cache(2)
-def _encoder(vocabulary: str) -> WordEncoder:
-    return WordEncoder(json.loads(vocabulary))
-
-
 def encode_documents(documents: DataFrame, vocabulary_file: str, digests_only: bool = False) -> DataFrame:
     """Encode every whole text, then decode the ids again.
 
@@ -180,7 +177,7 @@ def encode_documents(documents: DataFrame, vocabulary_file: str, digests_only: b
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encoder = _encoder(vocabulary.value)
+        encoder = worker_model(vocabulary.value, lambda: WordEncoder(json.loads(vocabulary.value)))
         slices = (batch.slice(at, _ROWS) for batch in batches for at in range(0, batch.num_rows, _ROWS))
         for batch in slices:
             found = [encoder.encoded_chunks(t.as_py()) for t in batch.column("text")]

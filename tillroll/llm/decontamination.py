@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import slices, staged
+from tillroll.llm.staging import slices, staged, worker_model
 from tillroll.llm.words import PLAIN, plain_words
 
 WINDOW = 10
@@ -74,17 +74,6 @@ def character_spans(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int
     return [(int(characters[edges[2 * first]]), int(characters[edges[2 * end - 1]])) for first, end in spans]
 
 
-_automata: dict[str, WindowAutomaton] = {}
-
-
-def _automaton(part) -> WindowAutomaton:
-    """The automaton of a broadcast, built once in each worker process."""
-    if part.value["id"] not in _automata:
-        _automata.clear()
-        _automata[part.value["id"]] = WindowAutomaton(part.value["items"], part.value["width"])
-    return _automata[part.value["id"]]
-
-
 _SPAN = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -101,7 +90,7 @@ def _scan(part, is_last: bool):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(part)
+        automaton = worker_model(part.value["id"], lambda: WindowAutomaton(part.value["items"], part.value["width"]))
         for batch in slices(batches):
             runs, items, sizes, spans = [], [], [], []
             for text, held, names in zip(*(batch.column(c) for c in ("text", "runs", "items")), strict=True):

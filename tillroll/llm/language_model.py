@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import staged, worker_model
 from tillroll.llm.words import LOWER
 
 #: Bytes of context, and bits of one symbol in a packed run (0 pads, byte b is b + 1).
@@ -304,20 +304,10 @@ def _looked_up(wanted: DataFrame, runs: DataFrame, contexts: DataFrame) -> DataF
     return row.select("run", log.alias("log"))
 
 
-_tries: dict[str, ContextTrie] = {}
-
-
-def _trie(levels) -> ContextTrie:
-    """The trie of a broadcast, built once in each worker process."""
-    if levels.value["id"] not in _tries:
-        _tries.clear()
-        _tries[levels.value["id"]] = ContextTrie(levels.value["levels"], levels.value["totals"])
-    return _tries[levels.value["id"]]
-
-
 def _score_rows(levels, frequent):
     def run(batches):
-        trie, known = _trie(levels), frequent.value
+        trie = worker_model(levels.value["id"], lambda: ContextTrie(levels.value["levels"], levels.value["totals"]))
+        known = frequent.value
         for batch in batches:
             texts = [(t.as_py() or b"").translate(LOWER).split() for t in batch.column("text")]
             logs, common = [], []

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import slices, staged
+from tillroll.llm.staging import release_model, slices, staged
 
 MIN_WORDS = 20
 REPEAT_PERCENT = 30
@@ -91,6 +91,7 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def _statistics_rows(batches):
+    release_model()
     for batch in slices(batches):
         rows = np.array([text_statistics(t.as_py()) for t in batch.column("text")], np.int64).reshape(-1, len(_COUNTS))
         columns = {name: batch.column(name) for name in ("doc_id", "lang", "source")}

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +53,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+_model: dict[str, Any] = {}
+
+
+def worker_model(key: str, build: Callable[[], Any]) -> Any:
+    """The model named ``key``, built once in each worker process, which holds one model at a time."""
+    if key not in _model:
+        _model.clear()
+        _model[key] = build()
+    return _model[key]
+
+
+def release_model() -> None:
+    """Free the model that an earlier step left in this worker process; Spark uses processes again."""
+    _model.clear()
