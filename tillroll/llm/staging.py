@@ -67,5 +67,6 @@ def worker_model(key: str, build: Callable[[], Any]) -> Any:
 
 
 def release_model() -> None:
-    """Free the model that an earlier step left in this worker process; Spark uses processes again."""
+    """Free what earlier steps left in this worker process: Spark uses processes again, and Arrow keeps freed memory."""
     _model.clear()
+    pa.default_memory_pool().release_unused()
