@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import ntile, number_by_id, number_rows, running_total
+from tillroll.operators.ordering import ntile, number_by_id, number_rows, running_total, tiles_by_value
 
 rows = st.lists(
     st.tuples(st.integers(-5, 5), st.integers(-1000, 1000)), min_size=0, max_size=60
@@ -74,3 +74,27 @@ def test_numbering_by_id_matches_row_number(spark, monkeypatch):
             rows = df.repartition(parts)
             assert sorted(number_by_id(rows, rows.select("row_id"), "k", start=7).select("v", "k").collect()) == want
     assert number_by_id(df.limit(0), df.limit(0), "k").count() == 0
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    data=st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.decimals(-2000, 2000, places=2)), max_size=60),
+    tiles=st.integers(1, 7),
+    sorted_keys=st.sampled_from([1, 5, 10_000]),
+)
+def test_tiles_by_value_match_window_ntile(spark, data, tiles, sorted_keys):
+    rows = [(str(i * 7919 % 1009), g, v) for i, (g, v) in enumerate(data)]
+    df = spark.createDataFrame(rows, "id string, g int, v decimal(12,2)").repartition(3)
+    orders = {"up": ("g", True), "down": ("g", False), "least": ("v", True), "most": ("v", False)}
+    got = tiles_by_value(df, orders, "id", tiles, sorted_keys)
+    by = lambda c, up: Window.orderBy(F.col(c).asc() if up else F.col(c).desc(), "id")
+    want = df.withColumns({name: F.ntile(tiles).over(by(*order)) for name, order in orders.items()})
+    key = lambda r: r.id
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_tiles_move_no_rows(spark):
+    df = spark.range(3000).select(F.col("id").cast("string").alias("name"), (F.col("id") % 2).alias("v"))
+    tiled = tiles_by_value(df, {"t": ("v", True)}, "name", 5, sorted_keys=10)
+    assert "Exchange" not in tiled._jdf.queryExecution().executedPlan().toString()
+    assert [r["count"] for r in tiled.groupBy("t").count().orderBy("t").collect()] == [600] * 5

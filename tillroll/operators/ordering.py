@@ -19,11 +19,14 @@ broadcast; its size is bounded by the partition count, not by the data.
 
 Rows with a numeric id need none of this: ``number_by_id`` counts ids in fixed
 blocks and numbers each block by itself, so nothing data-sized is stored.
+Tiles need only their boundaries: ``tiles_by_value`` finds these from counts
+and then compares every row with them, so no row is sorted or moved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -38,6 +41,10 @@ _BLOCK = "_tr_block"
 #: Ids from 2**16 * k to the next multiple are one block; wider ones where there would be too many.
 BLOCK_BITS = 16
 MAX_BLOCKS = 1 << 17
+#: A tile boundary among at most this many rows is found by sorting their keys on the driver.
+SORTED_KEYS = 10_000
+#: Characters by which each count narrows the search for larger ones.
+PREFIX_STEP = 3
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -222,3 +229,89 @@ def ntile(
     ranked = number_rows(df, order, "_tr_rank", partitions=partitions)
     total = ranked.agg(F.count(F.lit(1))).scalar()
     return ranked.withColumn(name, tile_of_rank("_tr_rank", total, tiles)).drop("_tr_rank")
+
+
+def _value_key(value: str, ascending: bool, low, high, tie: str) -> Column:
+    """Text that sorts like ``value`` in the given direction, then like ``tie``.
+
+    Nulls come first ascending and last descending, as in Spark's ORDER BY.
+    """
+    if low is None:
+        return F.col(tie)
+    above = F.col(value) - F.lit(low) if ascending else F.lit(high) - F.col(value)
+    digits = F.lpad(above.cast("string"), len(format(high - low, "f" if isinstance(low, Decimal) else "d")), "0")
+    return F.concat(F.coalesce(digits, F.lit(" " if ascending else "~")), tie)
+
+
+def _boundary_keys(df: DataFrame, keys: dict[str, Column], ranks: list[int], rows: int, sorted_keys: int) -> dict[str, list[str]]:
+    """For each of ``keys``, the keys at the 0-based ``ranks`` of its order.
+
+    A boundary is searched in the group of rows whose keys share a prefix.
+    Counting longer prefixes within all large groups, in one aggregate, tells
+    the smaller group and the rank in it, until its keys can be sorted.
+    """
+    found: dict[str, list[str]] = {name: [] for name in keys}
+    # (name, prefix) -> (rows of the group, ranks wanted within it)
+    large = {(name, ""): (rows, ranks) for name in keys if ranks}
+    small = {}
+
+    def members(groups: dict) -> DataFrame:
+        entries = []
+        for name in {n for n, _ in groups}:
+            inside = [F.when(F.startswith(keys[name], F.lit(p)), F.lit(p)) for n, p in groups if n == name]
+            entries.append(F.struct(F.lit(name).alias("name"), F.coalesce(*inside).alias("prefix"), keys[name].alias("key")))
+        return df.select(F.inline(F.array(*entries))).where("prefix is not null")
+
+    while large:
+        small |= {group: held for group, held in large.items() if held[0] <= sorted_keys}
+        large = {group: held for group, held in large.items() if group not in small}
+        if not large:
+            break
+        longer = F.substring("key", F.lit(1), F.length("prefix") + PREFIX_STEP).alias("longer")
+        counts: dict[tuple[str, str], list[tuple[str, int]]] = {}
+        for r in members(large).groupBy("name", "prefix", longer).count().collect():
+            counts.setdefault((r["name"], r["prefix"]), []).append((r["longer"], r["count"]))
+        narrower = {}
+        for (name, prefix), (_, wanted) in large.items():
+            before = 0
+            for part, count in sorted(counts[name, prefix]):
+                inside = [rank - before for rank in wanted if before <= rank < before + count]
+                if len(part) < len(prefix) + PREFIX_STEP:
+                    found[name] += [part] * len(inside)  # whole keys, all equal
+                elif inside:
+                    narrower[name, part] = (count, inside)
+                before += count
+        large = narrower
+
+    held: dict[tuple[str, str], list[str]] = {group: [] for group in small}
+    for r in members(small).collect() if small else []:
+        held[r["name"], r["prefix"]].append(r["key"])
+    for group, (_, wanted) in small.items():
+        in_order = sorted(held[group])
+        found[group[0]] += [in_order[rank] for rank in wanted]
+    return found
+
+
+def tiles_by_value(
+    df: DataFrame, orders: dict[str, tuple[str, bool]], tie: str, tiles: int, sorted_keys: int = SORTED_KEYS
+) -> DataFrame:
+    """Add ``NTILE(tiles) OVER (ORDER BY value, tie)`` for each of ``orders``.
+
+    ``orders`` maps each new column to its value column, of a whole or decimal
+    number type, and whether that is ascending. ``tie`` is a text column,
+    unique and not null, that orders equal values. ``df`` is read a few times,
+    so it should be stored or cheap; no pass sorts or shuffles its rows. The
+    driver holds at most ``sorted_keys`` keys for each boundary.
+    """
+    values = sorted({value for value, _ in orders.values()})
+    ends = [end(value).alias(f"{name}_{i}") for i, value in enumerate(values) for name, end in (("low", F.min), ("high", F.max))]
+    span = df.agg(F.count(F.lit(1)).alias("n"), *ends).first()
+    keys = {}
+    for name, (value, ascending) in orders.items():
+        i = values.index(value)
+        keys[name] = _value_key(value, ascending, span[f"low_{i}"], span[f"high_{i}"], tie)
+    each, more = divmod(span["n"], tiles)
+    starts = [k * each + min(k, more) for k in range(1, tiles)]
+    found = _boundary_keys(df, keys, [s for s in starts if s < span["n"]], span["n"], sorted_keys)
+    tile = lambda name: sum(((keys[name] >= F.lit(first)).cast("int") for first in found[name]), F.lit(1))
+    return df.withColumns({name: tile(name) for name in orders})
