@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from tests.conftest import data_dir
 from tillroll.llm.toxicity import toxicity_scores
 
 
@@ -36,3 +39,25 @@ def test_without_two_classes(spark):
     clean = spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int")
     assert all(0 < r.score < 0.5 for r in toxicity_scores(documents, clean).collect())
     assert toxicity_scores(documents.limit(0), clean).count() == 0
+
+
+def test_every_telling_word_counts(spark):
+    """Made up for the test: each of 400 invented insults stands in few toxic texts."""
+    rng = random.Random(2)
+    insult = lambda k: "".join(random.Random(k).choices("jkqvwxyz", k=8))
+    neutral = lambda: " ".join("".join(rng.choices(["ba", "lo", "ri", "ten"], k=3)) for _ in range(20))
+    rows = [(i, f"{neutral()} {insult(i % 400)}" if i < 4000 else neutral(), int(i < 4000)) for i in range(8000)]
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows if i % 7], "doc_id long, toxic int")
+    scores = toxicity_scores(documents, labels).where("doc_id % 7 = 0")
+    wrong = scores.where((F.col("score") >= 0.5) != (F.col("doc_id") < 4000)).count()
+    assert wrong <= 0.01 * scores.count()
+
+
+def test_scores_follow_held_out_labels(spark):
+    read = lambda name: spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet")
+    labels = read("labels").select("doc_id", "toxic")
+    scores = toxicity_scores(read("documents"), labels.where("doc_id % 5 > 0"))
+    held = scores.join(labels.where("doc_id % 5 = 0 and toxic in (0, 1)").distinct(), "doc_id")
+    right = held.agg(F.avg(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0]
+    assert right > 0.97

@@ -38,8 +38,10 @@ FEATURES = {"f_length": 0.5, "f_word": 0.05, "f_symbols": 0.05, "f_lines": 0.12,
 #: Share of a group's documents that the estimates rest on.
 BULK = 0.75
 STEPS = 3
-#: Groups with fewer usable documents are pooled by language; a pool that is still smaller rejects nothing.
+#: Groups with fewer usable documents are pooled by language. Where that pool
+#: is smaller too, all usable documents are the peers.
 MIN_GROUP = 50
+_EVERYONE = "all"
 #: Texts beyond this many standard deviations of a normal variable, as a tail probability, are outliers.
 CUTOFF_DEVIATIONS = 5.0
 
@@ -179,8 +181,8 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     n_repeat_words, base_failed (a fixed rule refuses the text), distance
     (squared, from its peers' centre) and kept. A null, empty or blank text
     has no words and fails. A null language or source forms its own peers.
-    Repeated rows are judged each. Texts whose peers are too few to estimate
-    have a null distance and stay. An empty table gives an empty result.
+    Repeated rows are judged each. The distance is null where every text
+    fails a fixed rule. An empty table gives an empty result.
     """
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), "lang", "source"]
     schema = "doc_id long, lang string, source string, " + ", ".join(f"{name} long" for name in _COUNTS)
@@ -188,17 +190,18 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).withColumns(_features())
 
-    keys = ["lang", "source"]
-    sizes = counted.where("not base_failed").groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"))
     own = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
     pooled = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
-    large = staged(sizes.where(F.col("texts") >= MIN_GROUP).select(own.alias("own"), F.lit(True).alias("large")), "large_groups")
-    grouped = counted.withColumn("own", own).join(large, "own", "left")
-    grouped = grouped.withColumn("peers", F.when(F.col("large"), F.col("own")).otherwise(pooled)).drop("own", "large")
+    groups = counted.groupBy(own.alias("own"), pooled.alias("pool")).agg(F.count_if(~F.col("base_failed")).alias("texts"))
+    pools = groups.where(F.col("texts") < MIN_GROUP).groupBy("pool").agg(F.sum("texts").alias("pool_texts"))
+    peers = F.when(F.col("texts") >= MIN_GROUP, F.col("own")).when(F.col("pool_texts") >= MIN_GROUP, F.col("pool")).otherwise(_EVERYONE)
+    groups = staged(groups.join(pools, "pool", "left").select("own", peers.alias("peers")), "peers")
+    grouped = counted.withColumn("own", own).join(groups, "own").drop("own")
 
     usable = grouped.where("not base_failed").select("peers", *FEATURES)
-    enough = usable.groupBy("peers").count().where(F.col("count") >= MIN_GROUP).select("peers")
-    found = _estimates(usable).join(enough, "peers", "left_semi")
+    if not groups.where(F.col("peers") == _EVERYONE).isEmpty():
+        usable = usable.where(F.col("peers") != _EVERYONE).union(usable.withColumn("peers", F.lit(_EVERYONE)))
+    found = _estimates(usable)
     judged = grouped.join(found, "peers", "left").withColumn("distance", _distance())
     limit = chi_square_quantile(CUTOFF_DEVIATIONS, len(FEATURES))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)

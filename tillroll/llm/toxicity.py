@@ -23,10 +23,10 @@ from tillroll.llm.words import LOWER
 TRAINING_TEXTS = 20_000
 GRAM_SIZES = (4, 5)
 _BUCKET_BITS = 20
-#: N-grams that the regression weighs: those that tell the two classes apart best.
-FEATURES = 2000
-#: Texts that must hold an n-gram for it to become a feature.
+#: The regression weighs every n-gram that this many training texts hold and
+#: whose log-count ratio is this many standard errors from zero.
 MIN_TEXTS = 4
+MIN_ERRORS = 4.0
 _STEPS = 400
 _PENALTY = 1e-4
 
@@ -65,7 +65,7 @@ def _feature_rows(shared):
     def run(batches):
         for batch in batches:
             found = [_present(shared.value, t.as_py()) for t in batch.column("text")]
-            yield pa.record_batch({"toxic": batch.column("toxic"), "features": pa.array(found, pa.list_(pa.int16()))})
+            yield pa.record_batch({"toxic": batch.column("toxic"), "features": pa.array(found, pa.list_(pa.int32()))})
 
     return run
 
@@ -118,15 +118,16 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, training_texts: int
     totals = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
-    strength = F.abs("ratio") * F.sqrt(F.col("toxic") / (toxic + 1) + F.col("clean") / (clean + 1))
-    useful = counts.where(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumn("ratio", ratio)
-    best = useful.orderBy(strength.desc(), "bucket").limit(FEATURES).select("bucket", "ratio").toArrow()
+    error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
+    useful = counts.where(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumns({"ratio": ratio, "error": error})
+    # At most one row for each hash bucket.
+    best = useful.where(F.abs("ratio") >= MIN_ERRORS * F.col("error")).orderBy("bucket").select("bucket", "ratio").toArrow()
 
-    feature = np.full(1 << _BUCKET_BITS, -1, np.int16)
+    feature = np.full(1 << _BUCKET_BITS, -1, np.int32)
     feature[best.column("bucket").to_numpy()] = np.arange(best.num_rows)
     ratios = best.column("ratio").to_numpy()
     if clean and toxic:
-        rows = training.mapInArrow(_feature_rows(context.broadcast(feature)), "toxic int, features array<short>").toArrow()
+        rows = training.mapInArrow(_feature_rows(context.broadcast(feature)), "toxic int, features array<int>").toArrow()
         held = [f.values.to_numpy() for f in rows.column("features")]
         weights, bias = fit_weights(rows.column("toxic").to_numpy().astype(float), held, ratios)
     else:
