@@ -14,9 +14,9 @@ from tests.conftest import data_dir
 from tillroll.operators import modelling, validation
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import etl, jobs
-from tillroll.schemas import RAW_SCHEMA, TABLE_ORDER
+from tillroll.schemas import RAW_SCHEMA, TABLE_ORDER, Warehouse
 from tillroll.plans.notebook import analysis_amounts
-from tillroll.sources.jdbc import ExportRefused, export_jdbc, read_warehouse_jdbc
+from tillroll.sources.jdbc import ExportRefused, connect, export_jdbc, read_warehouse_jdbc
 from tillroll.sources.store import WarehouseStore
 
 SMALL = data_dir("sf0.001")
@@ -123,6 +123,60 @@ def test_jdbc_export_round_trip_and_refusal(spark):
         export_jdbc(wh, url, props)
 
 
+def _run(spark, url, props, *statements):
+    connection = connect(spark, url, props)
+    for statement in statements:
+        connection.createStatement().executeUpdate(statement)
+    connection.close()
+
+
+def _held(spark, url, props):
+    return {t: spark.read.jdbc(url, t, properties=props).count() for t in TABLE_ORDER}
+
+
+def test_failed_export_leaves_nothing_behind(spark):
+    wh = jobs.stored_warehouse(spark, SMALL)
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='tillroll-derby-')}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    none = dict.fromkeys(TABLE_ORDER, 0)
+    export_jdbc(Warehouse(**{t: wh.table(t).limit(0) for t in TABLE_ORDER}), url, props)
+    assert _held(spark, url, props) == none
+
+    # The fact is moved last, so the dimensions are in the transaction when it fails.
+    _run(spark, url, props, 'ALTER TABLE fact_sales ADD CONSTRAINT no_rows CHECK ("sale_id" < 0)')
+    with pytest.raises(Exception, match="NO_ROWS"):
+        export_jdbc(wh, url, props)
+    assert _held(spark, url, props) == none
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') made", properties=props)
+    assert sorted(r[0].lower() for r in tables.collect()) == sorted(TABLE_ORDER)
+
+    _run(spark, url, props, "ALTER TABLE fact_sales DROP CONSTRAINT no_rows")
+    export_jdbc(wh, url, props)
+    assert _held(spark, url, props) == {t: wh.table(t).count() for t in TABLE_ORDER}
+
+
+def test_export_is_refused_for_stored_natural_keys_alone(spark):
+    wh = jobs.stored_warehouse(spark, SMALL)
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='tillroll-derby-')}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    empty = {t: wh.table(t).limit(0) for t in TABLE_ORDER}
+    export_jdbc(Warehouse(**{**empty, "dim_customer": wh.dim_customer}), url, props)
+    renumbered = wh.dim_customer.withColumn("customer_key", (F.col("customer_key") + 10_000_000).cast("int"))
+    with pytest.raises(ExportRefused) as refused:
+        export_jdbc(Warehouse(**{**empty, "dim_customer": renumbered}), url, props)
+    hits = {keys: n for table, keys, n in refused.value.findings if table == "dim_customer"}
+    assert hits == {"customer_key": 0, "customer_id": wh.dim_customer.count()}
+
+
+def test_export_of_repeated_keys_is_refused(spark):
+    wh = jobs.stored_warehouse(spark, SMALL)
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='tillroll-derby-')}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    empty = {t: wh.table(t).limit(0) for t in TABLE_ORDER}
+    with pytest.raises(ExportRefused):
+        export_jdbc(Warehouse(**{**empty, "dim_date": wh.dim_date.union(wh.dim_date)}), url, props)
+
+
 def test_transactions_read_over_jdbc_match_the_table(spark):
     from tillroll.sources.tables import read_transactions, read_transactions_jdbc, read_transactions_table, table_path
 

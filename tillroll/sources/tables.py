@@ -85,18 +85,25 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_transactions(tx)
 
 
+def quoted_name(spark: SparkSession, url: str, name: str) -> str:
+    """A column name quoted as the database at ``url`` wants it, and as Spark quotes it in its own statements."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
+
+
 def read_in_ranges(
     spark: SparkSession, url: str, table: str, key: str, properties: dict | None = None, partitions: int = 8
 ) -> DataFrame:
     """A database table, read by parallel range queries on a whole-number key.
 
-    The bounds come from one MIN/MAX aggregate pushed down to the database
-    (quoted by Spark's dialect for that database), so no partition is left
-    empty by guessed bounds. Column names are lower-cased.
+    The database itself finds the smallest and the largest key, so no keys
+    are sent for it and no partition is left empty by guessed bounds. Column
+    names are lower-cased.
     """
     properties = dict(properties or {})
-    whole = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
-    lo, hi = whole.agg(F.min(key), F.max(key)).first()
+    held = spark.read.jdbc(url, table, properties=properties).columns
+    column = quoted_name(spark, url, next(c for c in held if c.lower() == key.lower()))
+    bounds = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    lo, hi = spark.read.jdbc(url, bounds, properties=properties).first()
     ranges = {} if lo is None else {"column": key, "lowerBound": int(lo), "upperBound": int(hi) + 1, "numPartitions": max(1, partitions)}
     rows = spark.read.jdbc(url, table, properties=properties, **ranges)
     return rows.toDF(*[c.lower() for c in rows.columns])
