@@ -42,7 +42,7 @@ def test_equals_the_library(spark, encoder):
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS)]
     table = spark.createDataFrame(rows + rows[:2], "doc_id long, text string")
     digests = {r.doc_id: r for r in encode_documents(table, VOCABULARY, digests_only=True).collect()}
-    whole = {r.doc_id: r for r in encode_documents(table, VOCABULARY).collect()}
+    whole = {r.doc_id: r for r in encode_documents(table, VOCABULARY, remembered=2).collect()}
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     for i, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids

@@ -32,7 +32,7 @@ from tillroll.llm.staging import worker_model
 
 #: Words with more symbols are merged with a heap.
 SCAN_LIMIT = 128
-#: Distinct chunks of text whose encoding a task remembers.
+#: Distinct runs of text, and as many words, whose encoding a task remembers: about 200 MB for each task.
 CACHE_SIZE = 200_000
 #: Texts encoded before their rows are passed on.
 _ROWS = 200
@@ -56,7 +56,7 @@ def byte_symbols() -> list[str]:
 class WordEncoder:
     """Encodes and decodes texts with one vocabulary."""
 
-    def __init__(self, vocabulary: dict):
+    def __init__(self, vocabulary: dict, remembered: int = CACHE_SIZE):
         model = vocabulary["model"]
         ids = model["vocab"]
         suffix = model["end_of_word_suffix"]
@@ -74,8 +74,8 @@ class WordEncoder:
         self.chunks = regex.compile(r"\P{White_Space}+")
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.special_start = os.path.commonprefix([*self.special])
-        self.word = lru_cache(CACHE_SIZE)(self._word)
-        self.chunk = lru_cache(CACHE_SIZE)(self._chunk)
+        self.word = lru_cache(remembered)(self._word)
+        self.chunk = lru_cache(remembered)(self._chunk)
 
     def _word(self, word: str) -> tuple[int, ...]:
         data = word.encode()
@@ -163,7 +163,9 @@ class WordEncoder:
         return [f for f in map(self.chunk, self.chunks.findall(text or "")) if f[0]]
 
 
-def encode_documents(documents: DataFrame, vocabulary_file: str, digests_only: bool = False) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, vocabulary_file: str, digests_only: bool = False, remembered: int = CACHE_SIZE
+) -> DataFrame:
     """Encode every whole text, then decode the ids again.
 
     Returns doc_id, n_tokens, ids (array of int) and decoded; with
@@ -172,12 +174,15 @@ def encode_documents(documents: DataFrame, vocabulary_file: str, digests_only: b
     or blank text has no tokens. Rows stay as they come: repeated rows are
     encoded each, a null doc_id stays null, other columns are ignored. The
     driver reads the vocabulary file and sends its few megabytes to the tasks.
+    A smaller ``remembered`` saves memory and takes longer, with the same result.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encoder = worker_model(vocabulary.value, lambda: WordEncoder(json.loads(vocabulary.value)))
+        encoder = worker_model(
+            f"{remembered} {vocabulary.value}", lambda: WordEncoder(json.loads(vocabulary.value), remembered)
+        )
         slices = (batch.slice(at, _ROWS) for batch in batches for at in range(0, batch.num_rows, _ROWS))
         for batch in slices:
             found = [encoder.encoded_chunks(t.as_py()) for t in batch.column("text")]

@@ -61,7 +61,7 @@ _model: dict[str, Any] = {}
 def worker_model(key: str, build: Callable[[], Any]) -> Any:
     """The model named ``key``, built once in each worker process, which holds one model at a time."""
     if key not in _model:
-        _model.clear()
+        release_model()
         _model[key] = build()
     return _model[key]
 
