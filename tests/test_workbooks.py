@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
-from tillroll.sources.workbooks import decode_workbook, read_workbooks
+from tillroll.sources.workbooks import decode_workbook, read_workbooks, unreadable_cells
 
 CT = """<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"></Types>"""
 BOOK = """<?xml version="1.0" encoding="UTF-8"?>
@@ -61,7 +62,8 @@ def workbook(rows: str = DATA) -> bytes:
 
 
 def test_decode_cells():
-    cols = decode_workbook("a.xlsx", workbook())
+    [(cols, unreadable)] = decode_workbook("a.xlsx", workbook())
+    assert unreadable == []
     assert cols["InvoiceNo"] == ["536365", "C536379"]
     assert cols["StockCode"] == ["85123A", "22633"]
     assert cols["Description"] == ["WHITE MUG  ", None]
@@ -80,3 +82,48 @@ def test_read_folder_numbers_rows_in_file_order(spark, tmp_path):
     rows = read_workbooks(spark, str(tmp_path)).orderBy("row_id").collect()
     assert [r.row_id for r in rows] == [1, 2, 3, 4]
     assert [r.InvoiceNo for r in rows] == ["100", "C536379", "536365", "C536379"]
+
+
+def _many_rows(count: int) -> bytes:
+    row = DATA[: DATA.index("</row>") + 6].replace('<row r="2">', "<row>")
+    for column in "ABCDEFGH":
+        row = row.replace(f' r="{column}2"', "")
+    return workbook(row * count)
+
+
+def test_slices_hold_every_row_in_order():
+    slices = [cols["sheet_row"] for cols, _ in decode_workbook("a.xlsx", _many_rows(25), rows=10)]
+    assert [len(s) for s in slices] == [10, 10, 5]
+    assert [r for s in slices for r in s] == list(range(2, 27))
+    assert list(decode_workbook("a.xlsx", _many_rows(0))) == []
+
+
+def test_long_sheets_need_no_more_memory():
+    def peak(count):
+        content = _many_rows(count)
+        tracemalloc.start()
+        assert sum(len(cols["path"]) for cols, _ in decode_workbook("a.xlsx", content, rows=500)) == count
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(20_000) < 1.2 * peak(2_000)
+
+
+def test_cells_not_taken_as_written_are_listed(spark, tmp_path):
+    # Made-up faulty cells: a fractional quantity, a date in words, a date beyond the calendar, a price in words.
+    rows = (
+        '<row r="2"><c r="A2"><v>1</v></c><c r="D2"><v>2.6</v></c><c r="E2" t="inlineStr"><is><t>soon</t></is></c></row>'
+        '<row r="3"><c r="A3"><v>2</v></c><c r="E3"><v>1e12</v></c><c r="F3" t="inlineStr"><is><t>free</t></is></c></row>'
+    )
+    (tmp_path / "a.xlsx").write_bytes(workbook(rows))
+    (tmp_path / "b.xlsx").write_bytes(workbook())
+    found = sorted((r.path[-6:], r.sheet_row, r.column, r.value) for r in unreadable_cells(spark, str(tmp_path)).collect())
+    assert found == [
+        ("a.xlsx", 2, "InvoiceDate", "soon"),
+        ("a.xlsx", 2, "Quantity", "2.6"),
+        ("a.xlsx", 3, "InvoiceDate", "1e12"),
+        ("a.xlsx", 3, "UnitPrice", "free"),
+    ]
+    first, second = read_workbooks(spark, str(tmp_path)).where("row_id <= 2").orderBy("row_id").collect()
+    assert (first.Quantity, first.InvoiceDate, second.InvoiceDate, second.UnitPrice) == (3, None, None, None)

@@ -5,10 +5,15 @@ executors with ``mapInArrow``; a workbook is a zip archive and is never
 split, and the scan packs files into tasks by
 ``spark.sql.files.maxPartitionBytes``, so files decode in parallel without
 their bytes being shuffled. Only the first sheet is read; its first row
-holds the headers. The decoder handles shared and inline strings, empty
+holds the headers. Rows are passed on in slices and freed, so besides the
+compressed file and its shared strings a task needs the same memory for a
+sheet of any length. The decoder handles shared and inline strings, empty
 cells, booleans, numeric cells in text columns (written back as plain
 digits) and date serials (1900 or 1904 date system).
 
+Cells that cannot be taken as written become NULL or, for fractional
+quantities, the nearest whole number; ``unreadable_cells`` lists them.
+
 ``row_id`` follows (file name, sheet row) and is assigned with the
 distributed numbering of ``ordering.number_rows``.
 """
@@ -22,6 +27,8 @@ import posixpath
 import re
 import sys
 import zipfile
+from collections.abc import Iterator
+from typing import IO, Any
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -44,9 +51,6 @@ _NS = {
 }
 _M = "{%s}" % _NS["m"]
 
-# Built-in number formats that display dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
-
 TEXT_COLUMNS = {"InvoiceNo", "StockCode", "Description", "Country"}
 INTEGER_COLUMNS = {"Quantity"}
 FLOAT_COLUMNS = {"UnitPrice", "CustomerID"}
@@ -57,6 +61,18 @@ DECODED_SCHEMA = T.StructType(
     + [f for f in RAW_SCHEMA.fields if f.name != "row_id"]
 )
 
+UNREADABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("sheet_row", T.LongType()),
+        T.StructField("column", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+#: Sheet rows decoded before they are passed on.
+SLICE_ROWS = 5_000
+
 
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -86,32 +102,23 @@ def _uses_1904(zf: zipfile.ZipFile) -> bool:
     return pr is not None and pr.get("date1904") in ("1", "true")
 
 
+def _elements(file: IO[bytes], parent: str, child: str) -> Iterator[ET.Element]:
+    """The children of one element, each freed when the next one is asked for."""
+    holder = None
+    for event, node in ET.iterparse(file, events=("start", "end")):
+        if event == "start":
+            if node.tag == _M + parent:
+                holder = node
+        elif node.tag == _M + child:
+            yield node
+            holder.clear()
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(_M + "t")) for si in root.findall("m:si", _NS)]
-
-
-def _date_styles(zf: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a date or time."""
-    if "xl/styles.xml" not in zf.namelist():
-        return set()
-    root = ET.fromstring(zf.read("xl/styles.xml"))
-    custom = {}
-    fmts = root.find("m:numFmts", _NS)
-    if fmts is not None:
-        for f in fmts.findall("m:numFmt", _NS):
-            code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", ""))
-            custom[int(f.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code, re.I))
-    xfs = root.find("m:cellXfs", _NS)
-    dates = set()
-    if xfs is not None:
-        for i, xf in enumerate(xfs.findall("m:xf", _NS)):
-            fid = int(xf.get("numFmtId", "0"))
-            if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
-                dates.add(i)
-    return dates
+    with zf.open("xl/sharedStrings.xml") as file:
+        return ["".join(t.text or "" for t in si.iter(_M + "t")) for si in _elements(file, "sst", "si")]
 
 
 def _serial_to_datetime(serial: float, base_1904: bool) -> dt.datetime:
@@ -126,78 +133,94 @@ def _number_text(v: float) -> str:
     return repr(v)
 
 
-def _convert(column: str, kind: str, value: str | None, is_date_style: bool, base_1904: bool):
+def _convert(column: str, kind: str, value: str | None, base_1904: bool) -> tuple[Any, bool]:
+    """A cell's value for its column, and whether that is what the cell holds."""
     if value is None or value == "":
-        return None
+        return None, True
     if column in TEXT_COLUMNS:
         if kind == "n":
-            return _number_text(float(value))
+            return _number_text(float(value)), True
         if kind == "b":
-            return "TRUE" if value == "1" else "FALSE"
-        return value
-    if column in DATE_COLUMNS:
-        if kind == "n":
-            return _serial_to_datetime(float(value), base_1904)
-        try:
-            return dt.datetime.fromisoformat(value.strip())
-        except ValueError:
-            return None
+            return "TRUE" if value == "1" else "FALSE", True
+        return value, True
     try:
+        if column in DATE_COLUMNS:
+            if kind == "n":
+                return _serial_to_datetime(float(value), base_1904), True
+            return dt.datetime.fromisoformat(value.strip()).replace(tzinfo=None), True
         number = float(value)
-    except ValueError:
-        return None
-    if column in INTEGER_COLUMNS:
-        return int(round(number))
-    return number
-
-
-def decode_workbook(path: str, content: bytes) -> dict[str, list]:
-    """Rows of the first sheet of one workbook, as column lists."""
+        if column in INTEGER_COLUMNS:
+            return round(number), number == round(number)
+    except (ValueError, OverflowError):
+        return None, False
+    return (number, True) if math.isfinite(number) else (None, False)
+
+
+def _cells(row: ET.Element, strings: list[str]) -> dict[int, tuple[str, str | None]]:
+    """Kind and text of a row's cells by column number."""
+    cells = {}
+    for pos, c in enumerate(row.findall(_M + "c")):
+        kind = c.get("t", "n")
+        if kind == "inlineStr":
+            node = c.find(_M + "is")
+            value = "".join(t.text or "" for t in node.iter(_M + "t")) if node is not None else None
+            kind = "str"
+        else:
+            v = c.find(_M + "v")
+            value = v.text if v is not None else None
+            if kind == "s" and value is not None:
+                value, kind = strings[int(value)], "str"
+        cells[_column_index(c.get("r")) if c.get("r") else pos] = (kind, value)
+    return cells
+
+
+def decode_workbook(path: str, content: bytes, rows: int = SLICE_ROWS) -> Iterator[tuple[dict[str, list], list[tuple]]]:
+    """The first sheet of one workbook in slices of at most ``rows`` rows.
+
+    Each slice has the columns of its rows, and the cells that were not taken
+    as written: path, sheet row, column, text. A sheet without rows below its
+    headers has no slice.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(zf)
-    date_styles = _date_styles(zf)
     base_1904 = _uses_1904(zf)
-    out = {f.name: [] for f in DECODED_SCHEMA.fields}
-    header: dict[int, str] = {}
     canonical = {h.lower(): h for h in SHEET_HEADERS}
+    header: dict[int, str] = {}
+    number = 0
+    out, unreadable = {f.name: [] for f in DECODED_SCHEMA.fields}, []
     with zf.open(_first_sheet_path(zf)) as sheet:
-        for _, row in ET.iterparse(sheet):
-            if row.tag != _M + "row":
-                continue
-            number = int(row.get("r")) if row.get("r") else None
-            cells = {}
-            for pos, c in enumerate(row.findall(_M + "c")):
-                idx = _column_index(c.get("r")) if c.get("r") else pos
-                kind = c.get("t", "n")
-                if kind == "inlineStr":
-                    node = c.find(_M + "is")
-                    value = "".join(t.text or "" for t in node.iter(_M + "t")) if node is not None else None
-                    kind = "str"
-                else:
-                    v = c.find(_M + "v")
-                    value = v.text if v is not None else None
-                    if kind == "s" and value is not None:
-                        value, kind = strings[int(value)], "str"
-                style = int(c.get("s", "0"))
-                cells[idx] = (kind, value, style in date_styles)
-            row.clear()
+        for row in _elements(sheet, "sheetData", "row"):
+            # A row without a number follows the one before it.
+            number = int(row.get("r") or number + 1)
+            cells = _cells(row, strings)
             if not header:
-                header = {
-                    i: canonical.get(str(v).strip().lower(), str(v)) for i, (_, v, _) in cells.items()
-                }
+                header = {i: canonical.get(str(v).strip().lower(), str(v)) for i, (_, v) in cells.items()}
                 continue
             if not cells:
                 continue
             out["path"].append(path)
-            out["sheet_row"].append(number if number is not None else len(out["path"]) + 1)
+            out["sheet_row"].append(number)
             by_name = {header.get(i): cell for i, cell in cells.items()}
-            for col in SHEET_HEADERS:
-                kind, value, is_date = by_name.get(col, ("n", None, False))
-                out[col].append(_convert(col, kind, value, is_date, base_1904))
-    return out
+            for column in SHEET_HEADERS:
+                kind, text = by_name.get(column, ("n", None))
+                value, as_written = _convert(column, kind, text, base_1904)
+                out[column].append(value)
+                if not as_written:
+                    unreadable.append((path, number, column, text))
+            if len(out["path"]) == rows:
+                yield out, unreadable
+                out, unreadable = {name: [] for name in out}, []
+    if out["path"]:
+        yield out, unreadable
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, list], list[tuple]]]:
+    for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            yield from decode_workbook(path.as_py(), content.as_py())
 
 
-def _decode_batches(batches):
+def _decode_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     arrow_schema = pa.schema(
         [
             ("path", pa.string()),
@@ -212,27 +235,39 @@ def _decode_batches(batches):
             ("Country", pa.string()),
         ]
     )
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            cols = decode_workbook(path, content)
-            yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+    for columns, _ in _slices(batches):
+        yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+
+
+def _decode_unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.string(), pa.int64(), pa.string(), pa.string()]
+    for _, cells in _slices(batches):
+        if cells:
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*cells), types)]
+            yield pa.RecordBatch.from_arrays(columns, names=UNREADABLE_SCHEMA.names)
+
+
+def _workbook_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return files.select("path", "content")
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """All workbooks in ``folder`` as raw invoice lines with a file-order row_id."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(folder)
-        .select("path", "content")
-    )
-    decoded = files.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    decoded = _workbook_files(spark, folder, pattern).mapInArrow(_decode_lines, DECODED_SCHEMA)
     numbered = number_rows(decoded, [F.col("path"), F.col("sheet_row")], "row_id")
     return numbered.select("row_id", *SHEET_HEADERS)
 
 
+def unreadable_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Cells of the workbooks in ``folder`` that ``read_workbooks`` cannot take as written.
+
+    These are dates and numbers that it reads as NULL, and fractional
+    quantities, which it rounds: path, sheet_row, column and the cell's text.
+    """
+    return _workbook_files(spark, folder, pattern).mapInArrow(_decode_unreadable, UNREADABLE_SCHEMA)
+
+
 # Lines read back from workbooks written from invoice_lines in row_id order:
 # the same rows, row_id renumbered 1..N in file order, NaN read back as NULL.
 READ_WORKBOOKS_SQL = """SELECT row_number() OVER (ORDER BY row_id) AS row_id, InvoiceNo, StockCode, Description,
