@@ -436,6 +436,11 @@ def bought_together(spark, data_dir):
     return orders.bought_together(stored_warehouse(spark, data_dir))
 
 
+def product_recommendations(spark, data_dir):
+    """Five real products to offer each known customer, by what other orders hold together."""
+    return orders.product_recommendations(stored_warehouse(spark, data_dir))
+
+
 def return_origins(spark, data_dir):
     """Each returned line with the sale it most likely reverses and the days between."""
     return orders.return_origins(clean(spark, data_dir))
