@@ -76,6 +76,14 @@ def test_numbering_by_id_matches_row_number(spark, monkeypatch):
     assert number_by_id(df.limit(0), df.limit(0), "k").count() == 0
 
 
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.ordering.TASK_ROWS", 10)
+    df = spark.range(400).select((F.col("id") * 65536).alias("row_id"))
+    numbered = number_by_id(df, df, "k")
+    assert numbered.rdd.getNumPartitions() == 40
+    assert sorted(numbered.collect()) == [(i * 65536, i + 1) for i in range(400)]
+
+
 @settings(max_examples=12, deadline=None)
 @given(
     data=st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.decimals(-2000, 2000, places=2)), max_size=60),
