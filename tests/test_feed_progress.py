@@ -34,6 +34,15 @@ def test_intervals_hold_exactly_the_ids(spark):
     assert sorted(r.row_id for r in left.collect()) == [-6, -5, -2, -1, 0, 4, 6, 11]
 
 
+def test_intervals_of_long_runs(spark):
+    ids = [*range(-130, 200), *range(64 * 5, 64 * 6), *range(65500, 65600), 65663, 2**62]
+    rows = spark.createDataFrame([(i,) for i in ids], "row_id long").repartition(3)
+    found = id_intervals(rows, "f")
+    assert sorted((r.first_id, r.last_id) for r in found.collect()) == [
+        (-130, -1), (0, 199), (320, 383), (65500, 65535), (65536, 65599), (65663, 65663), (2**62, 2**62)
+    ]
+
+
 def _transactions(spark, ids):
     day = lambda i: dt.datetime(2024, 3, 10) + dt.timedelta(days=i % 7)
     rows = [(i, str(i), f"1{i % 3}", "A", 1, day(i), Decimal(2), str(i % 4), "UK", day(i)) for i in ids]
