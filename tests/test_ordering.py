@@ -76,6 +76,19 @@ def test_numbering_by_id_matches_row_number(spark, monkeypatch):
     assert number_by_id(df.limit(0), df.limit(0), "k").count() == 0
 
 
+def test_numbering_widely_spread_ids_takes_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.ordering.MAX_BLOCKS", 2)
+    df = spark.createDataFrame([(i,) for i in (-5, 0, 2**40, None)], "row_id long")
+    context = spark.sparkContext
+    context.setJobGroup("spread ids", "numbering")
+    try:
+        numbered = number_by_id(df, df, "k")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("spread ids")) < 40
+    assert {r.row_id: r.k for r in numbered.collect()} == {None: 1, -5: 2, 0: 3, 2**40: 4}
+
+
 def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("tillroll.operators.ordering.TASK_ROWS", 10)
     df = spark.range(400).select((F.col("id") * 65536).alias("row_id"))
