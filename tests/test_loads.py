@@ -93,6 +93,19 @@ def test_incremental_load_keeps_stored_rows_and_continues_keys(spark):
     assert set(again.values()) == {0}
 
 
+def test_incremental_load_reads_the_offered_rows_once(spark):
+    lines = jobs.transaction_lines(spark, SMALL)
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    etl.incremental_load(lines.mapInArrow(watched, lines.schema), _store(spark, "t-read-once"))
+    assert read.value == lines.count()
+
+
 def test_dimension_merge_keeps_stored_keys(spark):
     frame = jobs.dimension_merge(spark, SMALL)
     stored = spark.read.parquet(os.path.join(SMALL, "dw_customers.parquet"))
