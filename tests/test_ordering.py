@@ -64,6 +64,12 @@ def test_numbering_ignores_input_partitioning(spark):
     assert sorted(a) == sorted(b)
 
 
+def test_few_rows_are_numbered_in_one_task(spark):
+    numbered = number_rows(spark.range(100).repartition(5), [F.col("id").desc()], "k")
+    assert numbered.rdd.getNumPartitions() == 1
+    assert {r.id: r.k for r in numbered.collect()} == {i: 100 - i for i in range(100)}
+
+
 def test_numbering_by_id_matches_row_number(spark, monkeypatch):
     ids = [0, 1, 2, 65535, 65536, 65537, -5, -70000, 10**12, 10**12 + 3, 2**40, None, *range(200000, 200400, 3)]
     df = spark.createDataFrame([(i, str(i)) for i in ids], "row_id long, v string")
